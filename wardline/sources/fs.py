@@ -21,10 +21,22 @@ def _fs(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(conf)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as Spark's file sources report it."""
+    p = _path(spark, path)
+    return str(_fs(spark, path).makeQualified(p).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p = _path(spark, path)
+    f = _fs(spark, path)
+    return bool(f.exists(p) and f.getFileStatus(p).isFile())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the direct children of a folder; empty when it does not exist."""
     if not exists(spark, folder):
