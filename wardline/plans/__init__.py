@@ -15,3 +15,14 @@ _SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql(name: str) -> str:
     """The reference statement ``plans/sql/<name>.sql``."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_curated_panel(name: str) -> str:
+    """A reference statement over ``panel``, the curated panel's reference statement."""
+    body = "\n".join(
+        line for line in reference_sql(name).splitlines() if not line.lstrip().startswith("--")
+    ).lstrip()
+    head = f"WITH panel AS (\n{reference_sql('curated_panel')}\n)"
+    if body[:4].upper() == "WITH":
+        return f"{head},\n{body[4:].lstrip()}"
+    return f"{head}\n{body}"

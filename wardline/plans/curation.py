@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.plans import reference_sql
 from wardline.operators.checks import side_by_side
 from wardline.operators.versions import latest_by
 from wardline.schema import ENTITY, HOUR, KEY
@@ -70,3 +71,10 @@ def drop_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(side_by_side(n_rows, n_distinct).select(F.lit(name).alias("table_name"), "*"))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("n_repeats", F.col("n_rows") - F.col("n_distinct"))
+
+
+# Reference statements (DuckDB) of what these jobs return; see ``plans/sql``.
+LATEST_PATIENTS_SQL = reference_sql("latest_patients")
+MERGED_VITALS_SQL = reference_sql("merged_vitals")
+MERGED_LABS_SQL = reference_sql("merged_labs")
+REPEATED_ROWS_SQL = reference_sql("repeated_rows")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators import checks
+from wardline.plans import reference_sql
 from wardline.operators.versions import current_patients, merged_labs, merged_vitals
 from wardline.rules import RULES, RULES_BY_ID, Rule, columns_needed, row_rules, tables_needed
 from wardline.schema import ENTITY, HOUR, VITALS_COLUMNS
@@ -432,3 +433,69 @@ def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("_l").isNull(), F.lit("labs"))
     )
     return g.select(ENTITY, HOUR, missing.alias("missing_in")).where(F.col("missing_in").isNotNull())
+
+
+# Reference statements (DuckDB) of what these jobs return, composed from the
+# per-rule counts in ``plans/sql/rule_counts.sql``.
+RULE_COUNTS_SQL = reference_sql("rule_counts")
+
+
+def _catalog_values(strict: bool) -> str:
+    return ", ".join(
+        f"('{r.rule_id}', '{r.table}', '{'error' if strict else r.severity}')" for r in RULES
+    )
+
+
+def report_sql(strict: bool) -> str:
+    """The validation report over tables that all exist."""
+    return f"""WITH c AS (
+{RULE_COUNTS_SQL}
+), cat(rule_id, table_name, severity) AS (VALUES {_catalog_values(strict)}),
+n AS (
+  SELECT cat.*, CASE WHEN cat.rule_id IN ('R01', 'R02', 'R03') THEN 0 ELSE c.n_violations END AS n
+  FROM cat LEFT JOIN c USING (rule_id)
+)
+SELECT rule_id, table_name, severity, CAST(n AS BIGINT) AS n_violations,
+       CASE WHEN n = 0 THEN 'pass' WHEN severity = 'warning' THEN 'warn' ELSE 'fail' END AS status
+FROM n"""
+
+
+def verdict_sql() -> str:
+    parts = []
+    for strict in (False, True):
+        parts.append(f"""SELECT {str(strict).upper()} AS strict, count(*) FILTER (WHERE status = 'fail') = 0 AS passed,
+       min(rule_id) FILTER (WHERE status = 'fail') AS first_failed_rule,
+       CAST(count(*) FILTER (WHERE status = 'fail') AS INTEGER) AS n_failed,
+       CAST(count(*) FILTER (WHERE status = 'warn') AS INTEGER) AS n_warned,
+       CASE WHEN count(*) FILTER (WHERE status = 'fail') = 0 THEN 0 ELSE 1 END AS exit_code
+FROM ({report_sql(strict)}) r""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def subset_sql(ids: list[str], with_severity: bool = False) -> str:
+    values = ", ".join(f"('{i}', '{RULES_BY_ID[i].table}', '{RULES_BY_ID[i].severity}')" for i in ids)
+    cols = "c.rule_id, cat.table_name, c.n_violations" + (", cat.severity" if with_severity else "")
+    return f"""WITH c AS (
+{RULE_COUNTS_SQL}
+), cat(rule_id, table_name, severity) AS (VALUES {values})
+SELECT {cols} FROM c JOIN cat USING (rule_id)"""
+
+
+VALIDATE_DATASET_SQL = report_sql(False)
+VALIDATE_DATASET_STRICT_SQL = report_sql(True)
+VALIDATION_VERDICT_SQL = verdict_sql()
+PATIENT_VALUES_SQL = subset_sql(["R06", "R07", "R08", "R09", "R10", "R11", "R12", "R13"])
+OUTCOME_CONSISTENCY_SQL = subset_sql(["R14", "R15", "R16", "R17", "R18", "R19"])
+VITALS_VALUES_SQL = subset_sql(["R23", "R24", "R25", "R26", "R27", "R28", "R29", "R30", "R34", "R35"])
+OXYGEN_RULES_SQL = subset_sql(["R31", "R32", "R33"], with_severity=True)
+LABS_VALUES_SQL = subset_sql(["R39", "R40", "R41", "R42", "R43", "R44", "R45"])
+UNIQUE_KEYS_SQL = subset_sql(["R05", "R21", "R37"])
+SERIES_LENGTH_SQL = subset_sql(["R49", "R50"])
+SERIES_BOUNDS_SQL = subset_sql(["R51", "R52", "R53", "R54"])
+FOREIGN_KEYS_SQL = reference_sql("foreign_key_samples")
+KEY_ALIGNMENT_SQL = reference_sql("key_alignment")
+ENTITY_COVERAGE_SQL = reference_sql("entity_coverage")
+SERIES_PROFILE_SQL = reference_sql("series_profiles")
+SERIES_GAPS_SQL = reference_sql("stay_gaps")
+VIOLATION_SAMPLES_SQL = reference_sql("rule_samples")
+VITALS_REASONS_SQL = reference_sql("vitals_reasons")
