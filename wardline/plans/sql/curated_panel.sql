@@ -4,10 +4,12 @@ WITH p AS (
   QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY updated_at DESC) = 1
 ), v AS (
   SELECT * FROM vitals WHERE hour_from_admission IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission ORDER BY charted_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission
+    ORDER BY charted_at DESC, heart_rate DESC, respiratory_rate DESC, spo2_pct DESC, temperature_c DESC, systolic_bp DESC, diastolic_bp DESC, oxygen_device DESC, oxygen_flow DESC, mobility_score DESC, nurse_alert DESC NULLS LAST) = 1
 ), l AS (
   SELECT * FROM labs WHERE hour_from_admission IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission ORDER BY charted_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission
+    ORDER BY charted_at DESC, wbc_count DESC, lactate DESC, creatinine DESC, crp_level DESC, hemoglobin DESC, sepsis_risk_score DESC NULLS LAST) = 1
 )
 SELECT v.patient_id, v.hour_from_admission, v.heart_rate, v.respiratory_rate, v.spo2_pct,
        v.temperature_c, v.systolic_bp, v.diastolic_bp, v.oxygen_device, v.oxygen_flow,

@@ -1,7 +1,7 @@
 -- Per patient of the merged vitals: rising oxygen-support steps, the first one's hour, the top device.
 WITH v AS (
   SELECT * FROM vitals WHERE hour_from_admission IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission ORDER BY charted_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY patient_id, hour_from_admission ORDER BY charted_at DESC, heart_rate DESC, respiratory_rate DESC, spo2_pct DESC, temperature_c DESC, systolic_bp DESC, diastolic_bp DESC, oxygen_device DESC, oxygen_flow DESC, mobility_score DESC, nurse_alert DESC NULLS LAST) = 1
 ), r AS (
   SELECT patient_id, hour_from_admission,
          CASE lower(trim(oxygen_device)) WHEN 'none' THEN 0 WHEN 'nasal' THEN 1 WHEN 'mask' THEN 2
