@@ -1,14 +1,15 @@
 """Resolving versions, repeats and corrections: keep the latest row per key.
 
-The reduction is an aggregation, not a window: ``max_by`` combines map-side, so a
-key that holds a large share of the rows (the bedside-monitor placeholder id
-carries about a tenth of all vitals) is collapsed to one row per map task
-before the shuffle instead of landing whole in one reducer.
+The reduction is ``row_number() = 1`` over the key. Spark plans that filter as a
+partial group limit before the shuffle (``WindowGroupLimit``), so every map task
+sends at most one row per key: a key holding a large share of the rows (the
+bedside-monitor placeholder id carries about a tenth of all vitals) is collapsed
+map-side instead of landing whole in one reducer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.schema import ENTITY, HOUR, KEY
@@ -22,9 +23,10 @@ def latest_by(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     the result again with the same rows changes nothing.
     """
     payload = [c for c in df.columns if c not in key]
-    ranking = F.struct(*[F.col(c) for c in order], F.struct(*payload))
-    best = df.groupBy(*key).agg(F.max_by(F.struct(*payload), ranking).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
+    ranking = [F.col(c).desc_nulls_last() for c in [*order, *payload]]
+    w = Window.partitionBy(*key).orderBy(*ranking)
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(*df.columns)
 
 
 def current_patients(patients: DataFrame) -> DataFrame:
