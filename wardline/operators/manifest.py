@@ -122,11 +122,20 @@ def read_release_folder(spark: SparkSession, root: str) -> DataFrame:
     """A release folder as a file set ``(path, content, size_bytes)``.
 
     Files are listed recursively and read with the ``binaryFile`` source, one row
-    per file (each file is held whole in memory, so very large files belong in a
-    chunked store). Spark's file listing skips names that start with ``_`` or
-    ``.``; such files are not seen here.
+    per file; each file is held whole in memory, so very large files belong in a
+    chunked store. The source returns no row for an empty file, so files the
+    listing found without a row are added back with empty content. Spark's file
+    listing skips names that start with ``_`` or ``.``; such files are not seen
+    here (read them from a table of file contents instead).
     """
     base = fs.qualified(spark, root.rstrip("/")) + "/"
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listed = spark.createDataFrame(
+        [(fs.qualified(spark, p),) for p in df.inputFiles()], "path string"
+    )
+    full = listed.join(df.select("path", "content"), "path", "left")
+    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
     rel = F.when(F.col("path").startswith(base), F.substring(F.col("path"), len(base) + 1, 1 << 30))
-    return df.select(rel.alias("path"), "content", F.col("length").alias("size_bytes"))
+    return full.select(
+        rel.alias("path"), content.alias("content"), F.octet_length(content).cast("long").alias("size_bytes")
+    )
