@@ -94,8 +94,19 @@ def missing_parents(child_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:
 
 
 def side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two one-row frames on a constant key."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Combine two one-row frames into one row with the columns of both.
+
+    The rows are stacked (each padded with nulls for the other's columns) and
+    folded by one tiny aggregate, so no join, let alone a cross join, is planned.
+    """
+    types = {f.name: f.dataType for f in [*a.schema.fields, *b.schema.fields]}
+    names = [*a.columns, *[c for c in b.columns if c not in a.columns]]
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in names])
+
+    stacked = padded(a).unionByName(padded(b))
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
 
 
 def foreign_key_summary(child_ids: DataFrame, parent_ids: DataFrame, samples: int = 10) -> DataFrame:
