@@ -75,6 +75,19 @@ def series_profile(series: DataFrame) -> DataFrame:
     return profile_from_counts(key_counts(series))
 
 
+def patient_summary(patients: DataFrame) -> DataFrame:
+    """Per patient id (null ids form one group): rows, and the stay length of the
+    latest version. One hash aggregation serves the surplus-row count, the set of
+    parent ids and the stay lengths of the key rules."""
+    if "updated_at" in patients.columns and "los_hours" in patients.columns:
+        los = F.max_by("los_hours", "updated_at")
+    elif "los_hours" in patients.columns:
+        los = F.first("los_hours")
+    else:
+        los = F.lit(None).cast("int")
+    return patients.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("n"), los.alias("los_hours"))
+
+
 def patient_ids(patients: DataFrame) -> DataFrame:
     return patients.select(ENTITY).where(F.col(ENTITY).isNotNull()).distinct()
 
@@ -165,3 +178,39 @@ def stay_checks(profile: DataFrame, los: DataFrame) -> DataFrame:
         F.count_if(~F.col("first_hour").eqNullSafe(F.lit(0))).cast("long").alias("first_hour"),
         F.count_if(~F.col("last_hour").cast("long").eqNullSafe(last)).cast("long").alias("last_hour"),
     )
+
+
+def series_facts(counts: DataFrame, summary: DataFrame | None) -> DataFrame:
+    """All key rules of one series as one row, from its per-key counts and the
+    patient summary: surplus rows, ids only in the series (the foreign-key
+    violations), ids only in the patients, and patients whose row count, first
+    hour or last hour disagree with the stay length.
+
+    One profile per patient id and one full outer join with the patient summary
+    feed a single aggregate, so the series' key rules cost two shuffles of
+    reduced data, not one plan each.
+    """
+    prof = counts.groupBy(ENTITY).agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.min(HOUR).alias("first_hour"),
+        F.max(HOUR).alias("last_hour"),
+        F.sum(F.col("n") - 1).cast("long").alias("surplus"),
+    )
+    if summary is None:
+        return prof.agg(F.coalesce(F.sum("surplus"), F.lit(0)).cast("long").alias("surplus"))
+    parents = summary.where(F.col(ENTITY).isNotNull()).select(
+        ENTITY, "los_hours", F.lit(True).alias("_parent")
+    )
+    j = prof.join(parents, ENTITY, "full_outer")
+    in_series = F.col("n_rows").isNotNull()
+    in_parent = F.col("_parent").isNotNull()
+    both = in_series & in_parent
+    last = F.col("los_hours").cast("long") - 1
+    return j.agg(
+        F.coalesce(F.sum("surplus"), F.lit(0)).cast("long").alias("surplus"),
+        F.count_if(in_series & F.col(ENTITY).isNotNull() & ~in_parent).cast("long").alias("series_only"),
+        F.count_if(in_parent & ~in_series).cast("long").alias("patients_only"),
+        F.count_if(both & ~F.col("n_rows").eqNullSafe(F.col("los_hours"))).cast("long").alias("length"),
+        F.count_if(both & ~F.col("first_hour").eqNullSafe(F.lit(0))).cast("long").alias("first_hour"),
+        F.count_if(both & ~F.col("last_hour").cast("long").eqNullSafe(last)).cast("long").alias("last_hour"),
+    )

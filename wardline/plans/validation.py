@@ -78,8 +78,7 @@ class _Shared:
         self.tables = tables
         self._counts: dict[str, DataFrame] = {}
         self._profiles: dict[str, DataFrame] = {}
-        self._ids = None
-        self._los = None
+        self._summary = None
 
     def counts(self, name: str) -> DataFrame:
         if name not in self._counts:
@@ -91,54 +90,60 @@ class _Shared:
             self._profiles[name] = checks.profile_from_counts(self.counts(name))
         return self._profiles[name]
 
+    def patients(self) -> DataFrame:
+        if self._summary is None:
+            self._summary = checks.patient_summary(self.tables.patients)
+        return self._summary
+
     def parent_ids(self) -> DataFrame:
-        if self._ids is None:
-            self._ids = checks.patient_ids(self.tables.patients)
-        return self._ids
+        return self.patients().select(ENTITY).where(F.col(ENTITY).isNotNull())
 
     def stay_lengths(self) -> DataFrame:
-        if self._los is None:
-            self._los = checks.stay_lengths(self.tables.patients)
-        return self._los
+        return self.patients().select(ENTITY, "los_hours").where(F.col(ENTITY).isNotNull())
 
 
 def _as_counts(df: DataFrame, rule_id: str, column: str = "n_violations") -> DataFrame:
     return df.select(F.lit(rule_id).alias("rule_id"), F.col(column).cast("long").alias("n_violations"))
 
 
+# Which column of the series facts each key rule reads, per series.
+_SERIES_RULES = {
+    "vitals": {"R21": "surplus", "R22": "series_only", "R47": "coverage", "R49": "length",
+               "R51": "first_hour", "R52": "last_hour"},
+    "labs": {"R37": "surplus", "R38": "series_only", "R48": "coverage", "R50": "length",
+             "R53": "first_hour", "R54": "last_hour"},
+}
+
+
 def rule_counts(tables: Tables, rule_ids: list[str] | None = None) -> DataFrame:
-    """(rule_id, n_violations) for every evaluable rule, as one lazy plan."""
-    wanted = [r for r in RULES if (rule_ids is None or r.rule_id in rule_ids) and _evaluable(r, tables)]
+    """(rule_id, n_violations) for every evaluable rule, as one lazy plan.
+
+    Row rules: one aggregate per table. Key rules: one per-key count per series,
+    one summary of the patients, one fact row per series, and the alignment join;
+    each table is scanned at most twice.
+    """
+    wanted = {r.rule_id for r in RULES if (rule_ids is None or r.rule_id in rule_ids) and _evaluable(r, tables)}
     shared = _Shared(tables)
     parts: list[DataFrame] = []
     for table in ("patients", "vitals", "labs"):
-        rules = [r for r in row_rules(table) if r in wanted]
+        rules = [r for r in row_rules(table) if r.rule_id in wanted]
         if rules:
             parts.append(checks.row_rule_counts(tables.get(table), rules))
-    by_kind: dict[str, list[Rule]] = {}
-    for r in wanted:
-        by_kind.setdefault(r.kind, []).append(r)
-    for r in by_kind.get("unique", []):
-        if r.table == "patients":
-            parts.append(_as_counts(checks.surplus_rows(tables.patients, list(r.needs)), r.rule_id))
-        else:
-            parts.append(_as_counts(checks.surplus_from_counts(shared.counts(r.table)), r.rule_id))
-    for r in by_kind.get("foreign_key", []):
-        ids = shared.profile(r.table).select(ENTITY)
-        parts.append(_as_counts(checks.foreign_key_summary(ids, shared.parent_ids()), r.rule_id))
-    for r in by_kind.get("alignment", []):
-        parts.append(_as_counts(checks.key_alignment(shared.counts("vitals"), shared.counts("labs")), r.rule_id))
-    for r in by_kind.get("coverage", []):
-        ids = shared.profile(r.table).select(ENTITY)
-        parts.append(_as_counts(checks.entity_coverage(ids, shared.parent_ids()), r.rule_id))
-    stay_rules = [r for k in ("length", "first_hour", "last_hour") for r in by_kind.get(k, [])]
-    for table in ("vitals", "labs"):
-        rules = [r for r in stay_rules if r.table == table]
-        if not rules:
+    if "R05" in wanted:
+        parts.append(_as_counts(checks.surplus_from_counts(shared.patients()), "R05"))
+    for table, mapping in _SERIES_RULES.items():
+        ids = [i for i in mapping if i in wanted]
+        if not ids:
             continue
-        stay = checks.stay_checks(shared.profile(table), shared.stay_lengths())
-        for r in rules:
-            parts.append(_as_counts(stay, r.rule_id, r.kind))
+        summary = shared.patients() if tables.patients is not None else None
+        facts = checks.series_facts(shared.counts(table), summary)
+        if summary is not None:
+            facts = facts.withColumn("coverage", F.col("series_only") + F.col("patients_only"))
+        row = facts.select(*[F.col(mapping[i]).cast("long").alias(i) for i in ids])
+        parts.append(row.unpivot([], ids, "rule_id", "n_violations"))
+    if "R46" in wanted:
+        aligned = checks.key_alignment(shared.counts("vitals"), shared.counts("labs"))
+        parts.append(_as_counts(aligned, "R46"))
     if not parts:
         spark = next(t for t in (tables.patients, tables.vitals, tables.labs) if t is not None).sparkSession
         return spark.createDataFrame([], _COUNT_SCHEMA)

@@ -27,14 +27,24 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+NAMESPACE_KEY = "wardline.namespace"
+
+
+def namespace(spark: SparkSession) -> str:
+    """The session's output namespace (``wardline.namespace``, default ``default``),
+    which keeps the tables of separate environments or runs apart."""
+    return spark.conf.get(NAMESPACE_KEY, "default")
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for one job over one input folder.
 
-    The same job over the same input always lands in the same place, which is what
-    makes re-runs idempotent and stream restarts resume from their checkpoint.
+    The same job over the same input in the same namespace always lands in the
+    same place, which is what makes re-runs idempotent and stream restarts
+    resume from their checkpoint.
     """
     tag = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/{OUTPUT_FOLDER}/{job}/{tag}"
+    return f"{shared_dir(spark)}/{OUTPUT_FOLDER}/{namespace(spark)}/{job}/{tag}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
