@@ -133,3 +133,15 @@ def test_verdict_names_the_lowest_failure(spark, strict):
     v[0]["heart_rate"] = 300.0
     row = verdict(validation_report(spark, tables_of(spark, p, v, lab_rows), strict), strict).first()
     assert (row.passed, row.first_failed_rule, row.n_failed, row.exit_code) == (False, "R06", 2, 1)
+
+
+def test_print_verdict_reports_first_failure(spark, capsys):
+    from wardline.plans.validation import print_verdict
+
+    p, v, lab_rows = clean(spark)
+    v[1]["heart_rate"] = 300.0
+    v[2].update(oxygen_device="mask", oxygen_flow=0.0)
+    code = print_verdict(validation_report(spark, tables_of(spark, p, v, lab_rows)))
+    out = capsys.readouterr().out
+    assert code == 1
+    assert "failed R24 vitals: 1 violations" in out and "warning R33" in out

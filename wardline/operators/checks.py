@@ -49,10 +49,6 @@ def key_counts(series: DataFrame) -> DataFrame:
     return series.groupBy(ENTITY, HOUR).agg(F.count(F.lit(1)).alias("n"))
 
 
-def surplus_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows minus distinct keys, as a one-row frame with ``n_violations``."""
-    return surplus_from_counts(df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")))
-
 
 def surplus_from_counts(counts: DataFrame) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("n_violations"))
@@ -138,17 +134,17 @@ def foreign_key_summary(child_ids: DataFrame, parent_ids: DataFrame, samples: in
 def key_alignment(vitals_counts: DataFrame, labs_counts: DataFrame) -> DataFrame:
     """Rows of each series whose (patient, hour) never occurs in the other; null = null.
 
-    Both sides are per-key counts, so the full outer join sees each key once per
-    side however often it repeats.
+    The two per-key counts are stacked and grouped by key once more (grouping
+    treats null key parts as equal), so each key is seen once with both counts:
+    no join, and the counts were already partitioned by the key.
     """
-    v = vitals_counts.select(F.col(ENTITY).alias("vp"), F.col(HOUR).alias("vh"), F.col("n").alias("vn"))
-    lab = labs_counts.select(F.col(ENTITY).alias("lp"), F.col(HOUR).alias("lh"), F.col("n").alias("ln"))
-    joined = v.join(
-        lab, F.col("vp").eqNullSafe(F.col("lp")) & F.col("vh").eqNullSafe(F.col("lh")), "full_outer"
-    )
-    vitals_only = F.sum(F.when(F.col("ln").isNull(), F.col("vn")))
-    labs_only = F.sum(F.when(F.col("vn").isNull(), F.col("ln")))
-    return joined.agg(
+    zero = F.lit(0).cast("long")
+    v = vitals_counts.select(ENTITY, HOUR, F.col("n").cast("long").alias("vn"), zero.alias("ln"))
+    lab = labs_counts.select(ENTITY, HOUR, zero.alias("vn"), F.col("n").cast("long").alias("ln"))
+    per_key = v.unionByName(lab).groupBy(ENTITY, HOUR).agg(F.sum("vn").alias("vn"), F.sum("ln").alias("ln"))
+    vitals_only = F.sum(F.when(F.col("ln") == 0, F.col("vn")))
+    labs_only = F.sum(F.when(F.col("vn") == 0, F.col("ln")))
+    return per_key.agg(
         F.coalesce(vitals_only, F.lit(0)).cast("long").alias("vitals_only"),
         F.coalesce(labs_only, F.lit(0)).cast("long").alias("labs_only"),
     ).withColumn("n_violations", F.col("vitals_only") + F.col("labs_only"))
@@ -165,20 +161,6 @@ def entity_coverage(series_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:
     ).withColumn("n_violations", F.col("series_only") + F.col("patients_only"))
 
 
-def stay_checks(profile: DataFrame, los: DataFrame) -> DataFrame:
-    """Patients whose row count, first hour or last hour disagree with the stay.
-
-    Only ids present in both the series and the patients count; comparisons are
-    null-safe (two nulls agree, one null differs).
-    """
-    joined = profile.join(los, ENTITY, "inner")
-    last = F.col("los_hours").cast("long") - 1
-    return joined.agg(
-        F.count_if(~F.col("n_rows").eqNullSafe(F.col("los_hours"))).cast("long").alias("length"),
-        F.count_if(~F.col("first_hour").eqNullSafe(F.lit(0))).cast("long").alias("first_hour"),
-        F.count_if(~F.col("last_hour").cast("long").eqNullSafe(last)).cast("long").alias("last_hour"),
-    )
-
 
 def series_facts(counts: DataFrame, summary: DataFrame | None) -> DataFrame:
     """All key rules of one series as one row, from its per-key counts and the

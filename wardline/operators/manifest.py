@@ -8,6 +8,8 @@ per target file, ``<digest>  <path>``, sorted by lower-cased path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ def write_manifest(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Write the manifest as one UTF-8 text file ``<root>/checksums.sha256``.
 
     The lines (one per file, so bounded by the file count) are written by a single
-    task in line order into a staging folder, and the part file is moved into
-    place, so readers never see a half-written manifest.
+    task in line order into a staging folder of this run, and the part file then
+    replaces the manifest in one rename, so readers never see a half-written or
+    missing manifest.
     """
-    staging = f"{root}/_manifest_staging"
+    staging = f"{root}/_manifest_staging_{uuid.uuid4().hex}"
     (
         lines.select("line_no", "line")
         .repartition(1)
@@ -64,9 +67,7 @@ def write_manifest(spark: SparkSession, lines: DataFrame, root: str) -> str:
     )
     part = next(n for n in fs.list_names(spark, staging) if n.startswith("part-"))
     target = f"{root}/{MANIFEST_NAME}"
-    if fs.exists(spark, target):
-        fs.delete_own(spark, target)
-    fs.rename(spark, f"{staging}/{part}", target)
+    fs.replace(spark, f"{staging}/{part}", target)
     fs.delete_own(spark, staging)
     return target
 

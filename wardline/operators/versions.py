@@ -45,8 +45,3 @@ def merged_vitals(vitals: DataFrame) -> DataFrame:
 def merged_labs(labs: DataFrame) -> DataFrame:
     """Charted labs reduced to the most recently charted row per patient-hour."""
     return latest_by(labs.where(F.col(HOUR).isNotNull()), KEY, ["charted_at"])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """``df`` with rows equal in every column kept once (null = null, NaN = NaN)."""
-    return df.dropDuplicates()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +46,6 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/{OUTPUT_FOLDER}/{namespace(spark)}/{job}/{tag}"
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job."""
-    return f"{shared_dir(spark)}/{OUTPUT_FOLDER}/_scratch/{job}/{uuid.uuid4().hex}"
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the shared folder with the SparkContext so ``checkpoint()`` can use it."""

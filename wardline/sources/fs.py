@@ -54,16 +54,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file onto ``target``, replacing what is there in one rename
+    (``FileContext`` with the overwrite option; atomic on HDFS)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(_path(spark, target).toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(_path(spark, source), _path(spark, target), options)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging file or folder that the calling job created in this run."""
     _fs(spark, path).delete(_path(spark, path), True)
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 marker or manifest file in one piece."""
-    out = _fs(spark, path).create(_path(spark, path), True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
