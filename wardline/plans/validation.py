@@ -219,8 +219,18 @@ def _run(spark: SparkSession, tables: Tables, strict: bool) -> DataFrame:
     return validation_report(spark, tables, strict)
 
 
+REPORT_SCHEMA = "rule_id string, table_name string, severity string, n_violations bigint, status string"
+
+
 def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, raw_tables(spark, folder), False)
+    """All 54 rules on the raw tables; prints the verdict (first failing rule).
+
+    The report has one row per rule, so it is collected once, printed, and
+    returned without evaluating the rules a second time.
+    """
+    rows = _run(spark, raw_tables(spark, folder), False).collect()
+    print_verdict(spark.createDataFrame(rows, REPORT_SCHEMA))
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def validate_dataset_strict(spark: SparkSession, folder: str) -> DataFrame:
