@@ -76,7 +76,6 @@ class _Shared:
     def __init__(self, tables: Tables):
         self.tables = tables
         self._counts: dict[str, DataFrame] = {}
-        self._profiles: dict[str, DataFrame] = {}
         self._summary = None
 
     def counts(self, name: str) -> DataFrame:
@@ -84,22 +83,11 @@ class _Shared:
             self._counts[name] = checks.key_counts(self.tables.get(name))
         return self._counts[name]
 
-    def profile(self, name: str) -> DataFrame:
-        if name not in self._profiles:
-            self._profiles[name] = checks.profile_from_counts(self.counts(name))
-        return self._profiles[name]
-
     def patients(self) -> DataFrame:
         if self._summary is None:
             self._summary = checks.patient_summary(self.tables.patients)
         return self._summary
 
-    def parent_ids(self) -> DataFrame:
-        return self.patients().select(ENTITY).where(F.col(ENTITY).isNotNull())
-
-    def stay_lengths(self) -> DataFrame:
-        return self.patients().select(ENTITY, "los_hours").where(F.col(ENTITY).isNotNull())
-
 
 def _as_counts(df: DataFrame, rule_id: str, column: str = "n_violations") -> DataFrame:
     return df.select(F.lit(rule_id).alias("rule_id"), F.col(column).cast("long").alias("n_violations"))
@@ -118,8 +106,8 @@ def rule_counts(tables: Tables, rule_ids: list[str] | None = None) -> DataFrame:
     """(rule_id, n_violations) for every evaluable rule, as one lazy plan.
 
     Row rules: one aggregate per table. Key rules: one per-key count per series,
-    one summary of the patients, one fact row per series, and the alignment join;
-    each table is scanned at most twice.
+    one summary of the patients, one fact row per series, and the alignment
+    count over both series' key counts; each table is scanned at most twice.
     """
     wanted = {r.rule_id for r in RULES if (rule_ids is None or r.rule_id in rule_ids) and _evaluable(r, tables)}
     shared = _Shared(tables)
