@@ -38,7 +38,6 @@ def is_number(c: str | Column) -> Column:
     return col(c).isNotNull() & ~F.isnan(col(c))
 
 
-
 def horizon_label(hour: str | Column, event_hour: str | Column, horizon: int) -> Column:
     """1 when the event falls after ``hour`` and at most ``horizon`` hours later, else 0.
 
