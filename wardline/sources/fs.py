@@ -65,6 +65,29 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     context.rename(_path(spark, source), _path(spark, target), options)
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 marker file (table metadata, a few bytes)."""
+    out = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None when there is none."""
+    if not exists(spark, path):
+        return None
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging file or folder that the calling job created in this run."""
     _fs(spark, path).delete(_path(spark, path), True)
