@@ -27,12 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 NAMESPACE_KEY = "wardline.namespace"
+# Bumped whenever the layout of written tables changes, so a new layout never
+# resumes from tables or checkpoints written in an older one.
+STORAGE_VERSION = "v1"
 
 
 def namespace(spark: SparkSession) -> str:
-    """The session's output namespace (``wardline.namespace``, default ``default``),
-    which keeps the tables of separate environments or runs apart."""
-    return spark.conf.get(NAMESPACE_KEY, "default")
+    """The session's output namespace (``wardline.namespace``, default the storage
+    version), which keeps the tables of separate environments or runs apart."""
+    return spark.conf.get(NAMESPACE_KEY, STORAGE_VERSION)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
