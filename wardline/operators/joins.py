@@ -31,11 +31,48 @@ def join_series(vitals: DataFrame, labs: DataFrame) -> DataFrame:
     return left.join(right, KEY, "inner").select(*VITALS_COLUMNS, *LAB_VALUES)
 
 
-def attach_patients(series: DataFrame, patients_current: DataFrame) -> DataFrame:
-    """Left join of hourly rows to one row per patient; orphans keep null attributes."""
+def attach_patients(series: DataFrame, patients_current: DataFrame, split_hot: bool = False) -> DataFrame:
+    """Left join of hourly rows to one row per patient; orphans keep null attributes.
+
+    ``split_hot`` joins the rows of ids that hold a large share of ``series``
+    through a broadcast of their few patient rows (see :func:`skew_safe_left_join`);
+    use it when ``series`` is a raw feed with a hot id.
+    """
     right = patients_current.select(ENTITY, *PATIENT_ATTRIBUTES)
     _assert_no_clash(series, right, [ENTITY])
-    return series.join(right, ENTITY, "left").select(*series.columns, *PATIENT_ATTRIBUTES)
+    joined = skew_safe_left_join(series, right, ENTITY) if split_hot else series.join(right, ENTITY, "left")
+    return joined.select(*series.columns, *PATIENT_ATTRIBUTES)
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Key values that hold more than ``share`` of the rows; at most ``1 / share``.
+
+    Counting per key combines map-side, and only the ``1 / share`` largest counts
+    and the total reach the driver.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = per_key.where(F.col(key).isNotNull()).orderBy(F.col("_n").desc()).limit(int(1 / share)).collect()
+    if not top:
+        return []
+    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    return [r[key] for r in top if r["_n"] > total * share]
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """``left`` left-joined to ``right`` (unique per key) without shuffling hot keys.
+
+    Rows of hot keys (see :func:`hot_keys`) join a broadcast of the right side's
+    rows for those keys, which is at most one row per hot key; all other rows
+    take the shuffled join. The two parts are disjoint, so their union is the
+    plain left join.
+    """
+    hot = hot_keys(left, key, share)
+    if not hot:
+        return left.join(right, key, "left")
+    is_hot = F.col(key).isin(*hot)
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, "left")
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right, key, "left")
+    return hot_part.unionByName(cold_part)
 
 
 def normalised_cohort(c: str = "cohort"):

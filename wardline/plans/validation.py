@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators import checks
+from wardline.operators.joins import skew_safe_left_join
 from wardline.operators.versions import current_patients, merged_labs, merged_vitals
 from wardline.plans import reference_sql
 from wardline.rules import RULES, RULES_BY_ID, Rule, columns_needed, row_rules, tables_needed
@@ -394,7 +395,7 @@ def tag_vitals(vitals: DataFrame, patients: DataFrame) -> DataFrame:
     """Each vitals row with the ascending ids of the rules it breaks (R22-R35)."""
     rules = [RULES_BY_ID[i] for i in QUARANTINE_RULES]
     known = checks.patient_ids(patients).withColumn("_known", F.lit(True))
-    flagged = vitals.join(known, ENTITY, "left")
+    flagged = skew_safe_left_join(vitals, known, ENTITY)
     tagged = checks.violated_rules(flagged, rules)
     fk = F.when(F.col("_known").isNull(), F.array(F.lit("R22"))).otherwise(F.array().cast("array<string>"))
     return tagged.select(*vitals.columns, F.concat(fk, F.col("reasons")).alias("reasons"))
