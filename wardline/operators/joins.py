@@ -90,9 +90,24 @@ def cohort_ids(cohort_members: DataFrame, cohort: str) -> DataFrame:
     )
 
 
-def restrict_to(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose patient is in ``ids``, each exactly once (a semi join)."""
-    return df.join(ids.select(ENTITY), ENTITY, "left_semi")
+def restrict_to(df: DataFrame, ids: DataFrame, split_hot: bool = False) -> DataFrame:
+    """Rows of ``df`` whose patient is in ``ids``, each exactly once (a semi join).
+
+    With ``split_hot``, ids holding a large share of ``df`` (see :func:`hot_keys`)
+    are settled by a membership test of at most ``1 / share`` values: their rows
+    are kept or dropped by a filter and never take part in the join.
+    """
+    ids = ids.select(ENTITY)
+    if not split_hot:
+        return df.join(ids, ENTITY, "left_semi")
+    hot = hot_keys(df, ENTITY)
+    if not hot:
+        return df.join(ids, ENTITY, "left_semi")
+    members = [r[ENTITY] for r in ids.where(F.col(ENTITY).isin(*hot)).distinct().collect()]
+    is_hot = F.col(ENTITY).isin(*hot)
+    kept_hot = df.where(F.col(ENTITY).isin(*members)) if members else None
+    cold = df.where(~is_hot | F.col(ENTITY).isNull()).join(ids, ENTITY, "left_semi")
+    return cold if kept_hot is None else kept_hot.unionByName(cold)
 
 
 def first_n_ids(patients: DataFrame, n: int) -> DataFrame:
