@@ -404,17 +404,25 @@ def tag_vitals(vitals: DataFrame, patients: DataFrame) -> DataFrame:
 def quarantine_invalid_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Split vitals into a clean table and a quarantine table with reasons.
 
-    One job writes both: the tagged rows are partitioned by outcome, so the
-    accepted rows land in ``outcome=accepted`` and the rest, with their reasons,
-    in ``outcome=quarantined``. Returns every row with its reasons.
+    One job tags every row and writes the tagged rows partitioned by outcome
+    (``outcome=accepted`` / ``outcome=quarantined``, the latter with its reasons);
+    the clean vitals table is then copied from the accepted partition alone
+    (partition pruning), with exactly the vitals columns. Returns every row with
+    its reasons.
     """
     vitals = read_table(spark, folder, "vitals")
     patients = read_table(spark, folder, "patients")
-    tagged = tag_vitals(vitals.select(*VITALS_COLUMNS, "charted_at"), patients)
+    columns = [*VITALS_COLUMNS, "charted_at"]
+    tagged = tag_vitals(vitals.select(*columns), patients)
     outcome = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
-    out = f"{job_dir(spark, 'quarantine_invalid_vitals', folder)}/vitals_checked"
+    base = job_dir(spark, "quarantine_invalid_vitals", folder)
+    out = f"{base}/vitals_checked"
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).drop("outcome")
+    checked = spark.read.parquet(out)
+    checked.where(F.col("outcome") == "accepted").select(*columns).write.mode("overwrite").parquet(
+        f"{base}/vitals_clean"
+    )
+    return checked.drop("outcome")
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
