@@ -104,7 +104,10 @@ class PieceTokenizer:
                 self._char[ord(name)] = i
         scores = np.array([p.score for p in proto.pieces])
         ranks = np.unique(-scores, return_inverse=True)[1]
-        symbol = lambda x: int(self._char[ord(x)]) if len(x) == 1 else pieces.get(x)
+
+        def symbol(x: str) -> int | None:
+            return int(self._char[ord(x)]) if len(x) == 1 else pieces.get(x)
+
         pairs = [
             (a, b, ranks[i], i)
             for name, i in pieces.items()

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import packing, piece_tokens, quality_rules, repeated_lines, token_files
+from wardline.llm import licenses, packing, piece_tokens, quality_rules, repeated_lines, secrets, text_links, token_files, toxicity, vector_links
 from wardline.session import OUTPUT_FOLDER, shared_dir
 from wardline.sources.tables import read_table
 
@@ -56,3 +56,48 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_dir(spark)}/{OUTPUT_FOLDER}/llm/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(read_table(spark, folder, "documents"), path, token_files.word_bpe(), END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _joined(spans: str) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the secrets that fixed patterns find, and with them those of learned formats."""
+    found = secrets.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"] != "format")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.withColumn("base", base).select(
+        F.col("doc.doc_id").alias("doc_id"),
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(_joined("base"), 256).alias("base_sha256"),
+        _joined("spans").alias("spans"),
+        count("format").alias("n_format"),
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence text and notice in the documents."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the chain's probabilities of low quality and toxicity, and whether it is toxic."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
+    return toxicity.score_toxicity(docs, chain).select(F.col("doc.doc_id").alias("doc_id"), "low_quality", "toxic", "is_toxic")
+
+
+def text_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its near duplicates' number, their group, and whether it stands for the group."""
+    return text_links.link_texts(read_table(spark, folder, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its near duplicates' number, their group, and whether it stands for the group."""
+    return vector_links.link_vectors(read_table(spark, folder, "embeddings"))
