@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardline.llm import packing, quality_rules, repeated_lines, token_files
+from wardline.llm import packing, quality_rules, repeated_lines, secrets, text_links, token_files
 from wardline.llm.common import staged
 from wardline.llm.queries import END_ID, SEQUENCE_TOKENS
 from wardline.sources.tables import read_table
@@ -28,6 +27,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return repeated_lines.without_repeated_lines(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of documents with similar word sequences one stays."""
+    return text_links.one_of_each(docs)
+
+
+def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Credentials in the texts are replaced by a mark."""
+    return secrets.redact_secrets(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's ids, placed in training sequences."""
     return packing.pack_documents(docs, token_files.word_bpe(), END_ID, SEQUENCE_TOKENS)
@@ -36,6 +45,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", quality),
     ("line dedup", line_dedup),
+    ("n-gram Jaccard join", near_duplicates),
+    ("secret scans", secret_scan),
     ("best-fit packing", pack),
 ]
 
@@ -44,5 +55,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a dataset folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = staged(stage(spark, docs, folder), name.replace(" ", "-").lower())
     return docs
