@@ -125,8 +125,13 @@ def quality_ledger(docs: DataFrame, text: str = "text", policy: str = DEFAULT_PO
 
 
 def keep_good(docs: DataFrame, text: str = "text", policy: str = DEFAULT_POLICY) -> DataFrame:
-    """The documents that pass the policy, with their columns unchanged."""
-    return with_ledger(docs, text).where(~rejected("failed_bits", policy)).select("doc.*")
+    """The documents that pass the policy, with their columns unchanged.
+
+    Adding a zero that the optimiser can't foresee keeps the filter above the ledger.
+    Pushed below, it would hold a copy of every measurement for each mention of it.
+    """
+    bits = F.col("failed_bits") + F.floor(F.rand())
+    return with_ledger(docs, text).withColumn("bits", bits).where(~rejected("bits", policy)).select("doc.*")
 
 
 def ablation(ledger: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:

@@ -81,7 +81,7 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """own_id, two keys of the shingle set, and the signature (null: no words)."""
+    """own_id, two keys of the shingle set, and its signature."""
     for batch in text_slices(batches, "text"):
         sets = shingles(batch.column("text"))
         keys = [divmod(xxhash.xxh128_intdigest(s.tobytes()), 2**64) for s in sets]
@@ -89,7 +89,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 batch.column("own_id"),
                 *(pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1)),
-                pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.array([signature(s).tobytes() for s in sets], pa.binary()),
             ],
             names=["own_id", "k1", "k2", "signature"],
         )
@@ -160,12 +160,12 @@ def link_texts(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
 
     ``n_links`` counts the other documents with a similarity of at least
     ``threshold``, ``component_id`` is the smallest id that links lead to, and ``kept``
-    marks its row. Texts without words and rows without an id link with nothing. Rows
-    with equal ids count as copies of one document.
+    marks its row. Texts without words, null ones included, are copies of each other.
+    Rows without an id link with nothing; rows with equal ids count as copies.
     """
     whole = docs.select(F.col("doc_id").cast("long").alias("own_id"), text_of(text).alias("text"))
     signed = staged(whole.mapInArrow(_signed, "own_id long, k1 long, k2 long, signature binary"), "signatures")
-    usable = F.col("own_id").isNotNull() & F.col("signature").isNotNull()
+    usable = F.col("own_id").isNotNull()
     distinct = signed.where(usable).groupBy("k1", "k2").agg(
         F.min("own_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
