@@ -35,7 +35,7 @@ SAME_WORDS = [
     ("favour", "favor"),
 ]
 #: Every known text has one of these words in any of its spellings, so a text without them needs no digest.
-MARKER = r"(?i)licen[cs]e|permission|redistribution|gpl|spdx"
+MARKER = r"(?i)licen[cs]e|permission|redistribution|gpl|released|distributed"
 
 
 def canonical(text: Column) -> Column:
