@@ -50,9 +50,14 @@ def horizon_label(hour: str | Column, event_hour: str | Column, horizon: int) ->
     return F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def normalised_device(c: str | Column) -> Column:
     """The oxygen device trimmed and lower-cased when that is a known level, else null."""
-    d = F.lower(F.trim(col(c)))
+    d = F.lower(trimmed(c))
     return F.when(d.isin(*DEVICE_LEVELS), d)
 
 

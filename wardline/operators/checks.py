@@ -45,7 +45,12 @@ def violated_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def key_counts(series: DataFrame) -> DataFrame:
-    """Rows per (patient, hour) of a series; null parts form their own key."""
+    """Rows per (patient, hour) of a series; null parts form their own key.
+
+    A series without an hour column counts as one whose hours are all null.
+    """
+    if HOUR not in series.columns:
+        series = series.withColumn(HOUR, F.lit(None).cast("int"))
     return series.groupBy(ENTITY, HOUR).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import trimmed
 from wardline.schema import ENTITY, KEY, LAB_VALUES, PATIENT_ATTRIBUTES, VITALS_COLUMNS
 
 
@@ -77,7 +78,7 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, share: floa
 
 def normalised_cohort(c: str = "cohort"):
     """Cohort names compare after trimming white space and lower-casing."""
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(trimmed(c))
 
 
 def cohort_ids(cohort_members: DataFrame, cohort: str) -> DataFrame:

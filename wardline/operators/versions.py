@@ -44,4 +44,4 @@ def merged_vitals(vitals: DataFrame) -> DataFrame:
 
 def merged_labs(labs: DataFrame) -> DataFrame:
     """Charted labs reduced to the most recently charted row per patient-hour."""
-    return latest_by(labs.where(F.col(HOUR).isNotNull()), KEY, ["charted_at"])
+    return latest_by(labs, KEY, ["charted_at"])

@@ -46,8 +46,7 @@ def merge_vitals_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def merge_labs_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert charted labs, keeping the most recently charted row per patient-hour."""
     table = KeyedTable(spark, f"{job_dir(spark, 'merge_labs_corrections', folder)}/labs", KEY)
-    rows = read_table(spark, folder, "labs").where(F.col(HOUR).isNotNull())
-    return upsert_latest(table, rows, ["charted_at"])
+    return upsert_latest(table, read_table(spark, folder, "labs"), ["charted_at"])
 
 
 REPEATABLE_TABLES = ("patients", "vitals", "labs", "cohort_members")

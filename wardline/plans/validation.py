@@ -7,6 +7,7 @@ table or column is missing is reported as skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +19,7 @@ from wardline.operators.joins import skew_safe_left_join
 from wardline.operators.versions import current_patients, merged_labs, merged_vitals
 from wardline.plans import reference_sql
 from wardline.rules import RULES, RULES_BY_ID, Rule, columns_needed, row_rules, tables_needed
-from wardline.schema import ENTITY, HOUR, VITALS_COLUMNS
+from wardline.schema import ENTITY, HOUR, KEY, VITALS_COLUMNS
 from wardline.session import job_dir
 from wardline.sources.tables import read_optional, read_table
 
@@ -46,10 +47,16 @@ def raw_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def curated_tables(spark: SparkSession, folder: str) -> Tables:
+    """The merged tables. One that lacks a column its merge needs stays as it is, for the rules to report."""
+
+    def merged(name: str, merge: Callable[[DataFrame], DataFrame], needs: set[str]) -> DataFrame | None:
+        df = read_optional(spark, folder, name)
+        return merge(df) if df is not None and needs <= set(df.columns) else df
+
     return Tables(
-        current_patients(read_table(spark, folder, "patients")),
-        merged_vitals(read_table(spark, folder, "vitals")),
-        merged_labs(read_table(spark, folder, "labs")),
+        merged("patients", current_patients, {ENTITY, "updated_at"}),
+        merged("vitals", merged_vitals, {*KEY, "charted_at"}),
+        merged("labs", merged_labs, {*KEY, "charted_at"}),
     )
 
 
@@ -123,7 +130,7 @@ def rule_counts(tables: Tables, rule_ids: list[str] | None = None) -> DataFrame:
         ids = [i for i in mapping if i in wanted]
         if not ids:
             continue
-        summary = shared.patients() if tables.patients is not None else None
+        summary = shared.patients() if tables.patients is not None and ENTITY in tables.patients.columns else None
         facts = checks.series_facts(shared.counts(table), summary)
         if summary is not None:
             facts = facts.withColumn("coverage", F.col("series_only") + F.col("patients_only"))

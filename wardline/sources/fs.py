@@ -8,6 +8,8 @@ staging folders); data always moves through Spark.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in _fs(spark, folder).listStatus(_path(spark, folder))]
 
 
+def stamp(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the files below the paths: their names, sizes and times.
+
+    It changes whenever an input is written anew, and tells results of one state of
+    the data from those of another.
+    """
+    found = []
+    for path in paths:
+        files = _fs(spark, path).listFiles(_path(spark, path), True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
