@@ -28,10 +28,10 @@ from wardline.llm.common import staged, text_of
 TRAINING_ROWS = 20_000
 #: Words with a weight: the most frequent ones that occur in at least so many training texts.
 VOCABULARY = 2**15
-MIN_TEXTS = 10
+MIN_TEXTS = 5
 FOLDS = 3
 #: Strength of the L1 penalty, which leaves most words without a weight.
-PENALTY = 0.001
+PENALTY = 0.0002
 ITERATIONS = 30
 
 
