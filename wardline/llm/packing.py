@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.common import staged, text_slices
-from wardline.llm.word_tokens import WordTokenizer, ids_as_binary
+from wardline.llm.word_tokens import ids_as_binary, word_tokenizer
 
 #: Patterns offered to the fit, and its rounds.
 MAX_PATTERNS = 60_000
@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, definition: bytes, end_id: int, room: int, tex
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(sent.value)
+        tokenizer = word_tokenizer(sent.value)
         seen = np.zeros(room + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in text_slices(batches, "text"):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.common import text_slices, tokenizer_file
-from wardline.llm.word_tokens import WordTokenizer, ids_as_binary
+from wardline.llm.word_tokens import ids_as_binary, word_tokenizer
 
 #: Documents whose ids train the dictionary, and its size. Both bound the driver's work.
 DICTIONARY_DOCS = 1_000
@@ -68,7 +68,7 @@ def train_dictionary(docs: DataFrame, definition: bytes, end_id: int | None, tex
     chosen = short.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCS).distinct()
     found = short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(DICTIONARY_DOCS)
     texts = [r["text"] for r in found.collect()]
-    ids, ends = WordTokenizer(definition).encode(pa.array(texts, pa.string()), end_id)
+    ids, ends = word_tokenizer(definition).encode(pa.array(texts, pa.string()), end_id)
     samples = [x for x in ids_as_binary(ids, ends).to_pylist() if len(x) >= 8]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -99,7 +99,7 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, data = sent.value
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(data) if data else None, write_dict_id=False
         )

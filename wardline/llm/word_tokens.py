@@ -8,6 +8,7 @@ encoding the distinct ones of a slice costs a fraction of encoding every text.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,6 +21,8 @@ from wardline.llm.common import ragged_take
 PLAIN_WORD = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+[.,;:!?]*$"
 #: Words per encoded line.
 LINE_WORDS = 500
+#: Words whose ids a Python process remembers; beyond that it starts again with the latest text's.
+KNOWN_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -33,6 +36,11 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._starts, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each text, one after the other, and how many each has."""
@@ -61,6 +69,22 @@ class WordTokenizer:
         starts[~plain] = len(ids) + np.cumsum(sizes) - sizes
         return np.concatenate([ids, others]), starts, lengths
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words stands among the known ones; unknown ones are encoded and kept."""
+        if len(self._known) > KNOWN_WORDS:
+            self._forget()
+        at = pc.index_in(words, value_set=self._known)
+        new = at.is_null()
+        unknown = words.filter(new)
+        ids, starts, lengths = self._word_ids(unknown)
+        place = pc.fill_null(at, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[new.to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(len(unknown))
+        self._known = pa.concat_arrays([self._known, unknown])
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, ids])
+        return place
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other and, per text, where they end.
 
@@ -68,10 +92,9 @@ class WordTokenizer:
         """
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
-        flat, starts, lengths = self._word_ids(words.dictionary)
-        index = words.indices.to_numpy(zero_copy_only=False)
-        per_word = lengths[index]
-        ids = ragged_take(flat, starts[index], per_word)
+        index = self._learn(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)]
+        per_word = self._lengths[index]
+        ids = ragged_take(self._ids, self._starts[index], per_word)
         word_ends = np.concatenate([[0], np.cumsum(per_word)])
         offsets = lists.offsets.to_numpy()
         ends = word_ends[offsets[1:] - offsets[0]]
@@ -81,6 +104,12 @@ class WordTokenizer:
         return ids.astype("<u4", copy=False), ends
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: bytes) -> WordTokenizer:
+    """The process's tokenizer, which later tasks in the same Python worker find with its known words."""
+    return WordTokenizer(definition)
+
+
 def ids_as_binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Each text's ids as little-endian 32-bit integers."""
     offsets = np.concatenate([[0], ends]) * 4
