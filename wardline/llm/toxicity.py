@@ -7,19 +7,19 @@ about their own training rows, it would trust them too much; so those probabilit
 come from models that were fitted without the row (out-of-fold predictions). The
 same predictions set each category's threshold.
 
-Training takes a bounded sample of the labelled rows. Scoring reads every text.
+Training takes a bounded sample of the labelled rows, small enough for one task. So
+the classifiers of a category, one for all rows and one without each fold, are fitted
+side by side, a task each. Scoring reads every text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.common import staged, text_of
@@ -32,7 +32,9 @@ MIN_TEXTS = 5
 FOLDS = 3
 #: Strength of the L1 penalty, which leaves most words without a weight.
 PENALTY = 0.0002
-ITERATIONS = 30
+ITERATIONS = 150
+#: Texts that a training step handles at once.
+ROWS = 1024
 
 
 @dataclass
@@ -40,14 +42,13 @@ class Link:
     """One category's classifier and the probability from which it applies."""
 
     category: str
-    model: LogisticRegressionModel | None  # none: every training label was the same
-    always: float
+    weights: np.ndarray  # one per word and per earlier category, then the intercept
     threshold: float
 
 
 @dataclass
 class ToxicityChain:
-    words: CountVectorizerModel
+    words: list[str]
     links: list[Link]
 
 
@@ -64,27 +65,109 @@ def _with_words(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("words", words).withColumn("words", F.array_distinct(F.concat("words", *begins)))
 
 
-def _inputs(df: DataFrame, earlier: list[str]) -> DataFrame:
-    """Column ``inputs``: the words' vector, then the earlier categories' probabilities."""
-    return VectorAssembler(inputCols=["features", *earlier], outputCol="inputs").transform(df)
+def _word_numbers(words: list[str]):
+    """A function that gives the places in ``words`` of the words that each text has."""
 
+    @F.arrow_udf("array<int>")
+    def numbers(found: pa.Array) -> pa.Array:
+        places = pc.index_in(found.flatten(), value_set=pa.array(words, pa.string()))
+        known = places.is_valid().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))
+        ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], ends]).astype(int)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places.drop_null())
 
-def _predict(df: DataFrame, link: Link, earlier: list[str], out: str) -> DataFrame:
-    if link.model is None:
-        return df.withColumn(out, F.lit(link.always))
-    scored = link.model.transform(_inputs(df, earlier))
-    return scored.withColumn(out, vector_to_array("probability")[1]).drop("inputs", "rawPrediction", "probability", "prediction")
+    return numbers
 
 
-def _fit(df: DataFrame, category: str, earlier: list[str]) -> Link:
-    rows = df.where(F.col(category).isNotNull())
-    positive, total = rows.agg(F.sum(category), F.count("*")).first()
-    if not positive or positive == total:
-        return Link(category, None, float(bool(positive)), 0.5)
-    learner = LogisticRegression(
-        featuresCol="inputs", labelCol=category, regParam=PENALTY, elasticNetParam=1.0, maxIter=ITERATIONS, standardization=False
+def _sums(numbers: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's sum of its words' weights."""
+    ends = np.cumsum(sizes)
+    total = np.concatenate([[0.0], np.cumsum(weights[numbers])])
+    return total[ends] - total[ends - sizes]
+
+
+def _probability(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -500, 500)))
+
+
+def fit_weights(numbers: np.ndarray, sizes: np.ndarray, given: np.ndarray, labels: np.ndarray, words: int) -> np.ndarray:
+    """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
+
+    Text i has the next ``sizes[i]`` of the word ``numbers`` and the further inputs
+    ``given[i]``, none negative. The last weight is the intercept, which has no penalty.
+    """
+    further = np.column_stack([given, np.ones(len(labels))])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    blocks = [(slice(a, a + ROWS), numbers[ends[a] : ends[min(a + ROWS, len(labels))]]) for a in range(0, len(labels), ROWS)]
+
+    def back(values: np.ndarray) -> np.ndarray:
+        """Per input, the mean over all texts of its value times the text's."""
+        total = np.zeros(words)
+        for rows, own in blocks:
+            total += np.bincount(own, np.repeat(values[rows], sizes[rows]), words)
+        return np.concatenate([total, further.T @ values]) / len(labels)
+
+    # No input's curvature exceeds this, so each gets the longest safe step of its own.
+    curve = np.maximum(back(sizes + further.sum(1)) / 4, 1e-12)
+    penalty = PENALTY / curve
+    penalty[-1] = 0
+    weights = ahead = np.zeros(words + further.shape[1])
+    pace = 1.0
+    for _ in range(ITERATIONS):
+        score = np.concatenate([_sums(own, sizes[rows], ahead) for rows, own in blocks]) + further @ ahead[words:]
+        moved = ahead - back(_probability(score) - labels) / curve
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - penalty, 0)
+        if (curve * (ahead - moved)) @ (moved - weights) > 0:
+            pace = 1.0  # the momentum led away from the optimum
+        faster = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        ahead = moved + (pace - 1) / faster * (moved - weights)
+        weights, pace = moved, faster
+    return weights
+
+
+def _fit(df: DataFrame, category: str, earlier: list[str], words: int) -> dict[int, np.ndarray]:
+    """The classifiers' weights by the fold that each leaves out; that of -1 leaves out none."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        found = table["numbers"].combine_chunks()
+        labels = table["label"].to_numpy()
+        if labels.min() == labels.max():  # nothing to tell apart
+            weights = np.zeros(words + len(earlier) + 1)
+            weights[-1] = 500 if labels[0] else -500
+        else:
+            given = np.array([table[p].to_numpy() for p in earlier], float).reshape(len(earlier), len(labels)).T
+            weights = fit_weights(found.flatten().to_numpy(), pc.list_value_length(found).to_numpy(), given, labels, words)
+        return pa.table({"without": table["without"][:1], "weights": pa.array([weights], pa.list_(pa.float64()))})
+
+    rows = (
+        df.where(F.col(category).isNotNull())
+        .withColumn("without", F.explode(F.array(*(F.lit(k) for k in range(-1, FOLDS)))))
+        .where("fold != without")
+        .select("without", "numbers", F.col(category).alias("label"), *earlier)
     )
-    return Link(category, learner.fit(_inputs(rows, earlier)), 0.0, 0.5)
+    fitted = rows.groupBy("without").applyInArrow(fit, "without int, weights array<double>").collect()  # FOLDS + 1 rows
+    unknown = np.zeros(words + len(earlier) + 1)
+    unknown[-1] = -500
+    return {k: unknown for k in range(-1, FOLDS)} | {r["without"]: np.array(r["weights"]) for r in fitted}
+
+
+def _predict(models: dict[int, np.ndarray], words: int, fold: Column, earlier: list[Column]) -> Column:
+    """Each row's probability by the classifier that left out its fold."""
+
+    @F.arrow_udf("double")
+    def predicted(found: pa.Array, fold: pa.Array, *given: pa.Array) -> pa.Array:
+        numbers, sizes = found.flatten().to_numpy(), pc.list_value_length(found).to_numpy()
+        fold = fold.to_numpy()
+        out = np.zeros(len(fold))
+        for k in np.unique(fold):
+            weights = models[k]
+            score = _sums(numbers, sizes, weights) + weights[-1]
+            for w, p in zip(weights[words:], given):
+                score += w * p.to_numpy()
+            out = np.where(fold == k, _probability(score), out)
+        return pa.array(out)
+
+    return predicted(F.col("numbers"), fold, *earlier)
 
 
 def _best_threshold(df: DataFrame, category: str, score: str) -> float:
@@ -116,22 +199,17 @@ def fit_chain(
     )
     texts = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = staged(_with_words(texts, "text").drop("text"), "toxicity-sample")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=MIN_TEXTS, binary=True)
-    words = vectorizer.fit(sample if sample.head(1) else sample.sparkSession.createDataFrame([([""],)], "words array<string>"))
-    train = staged(
-        words.transform(sample).drop("words").withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS))), "toxicity-folds"
-    )
+    counts = sample.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= MIN_TEXTS)
+    words = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
+    fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int")
+    train = staged(sample.withColumn("numbers", _word_numbers(words)("words")).withColumn("fold", fold).drop("words"), "toxicity-folds")
     links: list[Link] = []
     earlier: list[str] = []
     for i, category in enumerate(categories):
         y, p = f"y{i}", f"p{i}"
-        link = _fit(train, y, earlier)
-        parts = [
-            _predict(train.where(F.col("fold") == k), _fit(train.where(F.col("fold") != k), y, earlier), earlier, p)
-            for k in range(FOLDS)
-        ]
-        train = staged(reduce(DataFrame.unionByName, parts), "toxicity-folds")
-        links.append(Link(category, link.model, link.always, _best_threshold(train, y, p)))
+        models = _fit(train, y, earlier, len(words))
+        train = staged(train.withColumn(p, _predict(models, len(words), F.col("fold"), [F.col(e) for e in earlier])), "toxicity-folds")
+        links.append(Link(category, models[-1], _best_threshold(train, y, p)))
         earlier = [*earlier, p]
     return ToxicityChain(words, links)
 
@@ -141,12 +219,11 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text") ->
 
     Null and empty texts are scored by the classifiers' intercepts alone.
     """
-    df = docs.select(F.struct("*").alias("doc"))
-    df = chain.words.transform(_with_words(df, f"doc.{text}")).drop("words")
-    earlier: list[str] = []
+    df = _with_words(docs.select(F.struct("*").alias("doc")), f"doc.{text}")
+    df = df.withColumn("numbers", _word_numbers(chain.words)("words")).drop("words")
     for i, link in enumerate(chain.links):
-        df = _predict(df, link, earlier, f"p{i}")
-        earlier = [*earlier, f"p{i}"]
+        earlier = [F.col(f"p{k}") for k in range(i)]
+        df = df.withColumn(f"p{i}", _predict({-1: link.weights}, len(chain.words), F.lit(-1), earlier))
     return df.select(
         "doc",
         *(F.col(f"p{i}").alias(link.category) for i, link in enumerate(chain.links)),
