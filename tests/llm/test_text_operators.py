@@ -2,7 +2,9 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +148,17 @@ def test_licenses(spark, nothing):
     assert marked.count() == 0
 
 
+def test_complete_long_licenses(spark):
+    files = sorted((Path(licenses.__file__).parent / "license_files").glob("*.txt"))
+    texts = [(f.stem, f.read_text()) for f in files]
+    # Other line breaks say the same; a line that starts with "copyright" can be the middle of a sentence.
+    texts += [(name, "\n".join(textwrap.wrap(t, width))) for name, t in texts if name in ("MPL-2.0", "Unlicense", "CC0-1.0") for width in (50, 61, 72)]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(df).where("scope = 'text'").collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts)}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "Unlicense"} <= set(got.values())
+
+
 def test_similar_texts(spark, docs, nothing):
     words = [f"w{i}" for i in range(200)]
     near = [" ".join(words), " ".join([*words[:100], "changed", *words[101:]]), " ".join(words).upper(), " ".join(words[:120])]

@@ -1,4 +1,16 @@
-"""Known licence texts and notices, by SPDX id. Copyright lines are left out: they vary."""
+"""Known licence texts and notices, by SPDX id. Copyright lines don't matter: they vary.
+
+The long licences are files in ``license_files``, named by their id.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+_FILES = Path(__file__).parent / "license_files"
+_TERMS = re.compile(r"^ *TERMS AND CONDITIONS\b.*?END OF TERMS AND CONDITIONS", re.MULTILINE | re.DOTALL)
 
 _PERMISSIVE_END = """
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
@@ -72,8 +84,19 @@ See the GNU General Public License for more details.
 You should have received a copy of the GNU General Public License along with this program.
 If not, see <https://www.gnu.org/licenses/>."""
 
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence; also without its appendix, and its terms alone, as preambles and addresses vary."""
+    for file in sorted(_FILES.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        yield file.stem, text
+        if terms := _TERMS.search(text):
+            yield file.stem, text[: terms.end()]
+            yield file.stem, terms[0]
+
+
 #: Full texts and standard notices.
-_TEXTS = [
+TEXTS: list[tuple[str, str]] = [
     ("MIT", _MIT),
     ("MIT", "The MIT License" + _MIT),
     ("MIT", "MIT License" + _MIT),
@@ -98,6 +121,9 @@ _TEXTS = [
     ),
     ("Apache-2.0", _APACHE_NOTICE),
     ("GPL-3.0-or-later", _GPL_NOTICE),
+    ("LGPL-3.0-or-later", _GPL_NOTICE.replace("GNU General", "GNU Lesser General")),
+    ("AGPL-3.0-or-later", _GPL_NOTICE.replace("GNU General", "GNU Affero General")),
+    *_long_texts(),
 ]
 
 #: Names under which a one-line notice may speak of a licence.
@@ -106,6 +132,10 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0 License"],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2"],
     "GPL-3.0-only": ["GNU General Public License, version 3", "GPL-3.0", "GPLv3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
+    "AGPL-3.0-only": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"],
+    "Unlicense": ["Unlicense"],
     "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause"],
     "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause"],
     "ISC": ["ISC License", "ISC"],
@@ -123,6 +153,6 @@ _NOTICES = [
 ]
 
 KNOWN_TEXTS: list[tuple[str, str]] = [
-    *_TEXTS,
+    *TEXTS,
     *((license, notice.format(name)) for license, names in _NAMES.items() for name in names for notice in _NOTICES),
 ]

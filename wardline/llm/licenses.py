@@ -3,7 +3,7 @@
 Case, punctuation, white space, copyright lines and spelling variants don't change
 what a licence says. With those normalised, a text either is a known licence or
 notice or it isn't, and one hash join answers that for a whole corpus. The known
-digests are a fixed table of a few dozen rows, so they are broadcast and the
+digests are a fixed table of a few hundred rows, so they are broadcast and the
 corpus is never shuffled.
 """
 
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from wardline.llm.common import text_of
 from wardline.llm.license_texts import KNOWN_TEXTS
 
-#: Lines that only name the holder.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|©|\(c\)\s*(copyright\b|[0-9]{4}))[^\n]*$"
+#: Lines that only name the holder, not those where a sentence about copyright goes on.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*((?i:copyright)[^\p{L}\p{N}\n]*((?i:\(c\)|by\b)|[©0-9\[{<])"
+    r"|Copyright[^\p{L}\p{N}\n]+(?!Treaty|Holder|Owner|Law|Notice)\p{Lu}|©|(?i:\(c\)\s*(copyright\b|[0-9]{4})))[^\n]*$"
+)
 #: Spellings that mean the same, applied in this order to lower-case words between single blanks.
 SAME_WORDS = [
     ("licen[cs]e", "license"),
