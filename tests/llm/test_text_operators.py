@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.llm import licenses, packing, piece_tokens, quality_rules, repeated_lines, secrets, text_links, token_files, toxicity, vector_links
-from wardline.llm.license_texts import KNOWN_TEXTS
+from wardline.llm.license_texts import KNOWN_TEXTS, TEXTS
 from wardline.llm.pairs import connected_components
 
 # Made-up texts: odd white space, empty and null ones, and one very long word.
@@ -159,6 +159,22 @@ def test_complete_long_licenses(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "Unlicense"} <= set(got.values())
 
 
+def test_licenses_inside_documents(spark):
+    texts = [(name, t.strip("\n")) for name, t in TEXTS]
+    around = [f"A tool\nby somebody\n{t}\nint main() {{}}\n" for _, t in texts]
+    commented = ["#!/bin/sh\n" + "\n".join("# " + x for x in t.split("\n")) + "\necho" for _, t in texts]
+    mit, apache = (next(t for name, t in texts if name == n) for n in ("MIT", "Apache-2.0"))
+    several = f"{mit}\n\n{mit} And more.\n{apache}\n{mit.replace('free of charge', 'for a fee')}"
+    df = spark.createDataFrame(list(enumerate([*around, *commented, several])), "doc_id long, text string")
+    got = {}
+    for r in licenses.find_licenses(df).where("scope = 'passage'").collect():
+        got.setdefault(r.doc_id, []).append((r.line, r.license))
+    n, size = len(texts), mit.count("\n") + 1
+    assert [got.get(i) for i in range(n)] == [[(2, name)] for name, t in texts]
+    assert [[x[1] for x in got.get(n + i, [])] for i in range(n)] == [[name] for name, _ in texts]
+    assert sorted(got[2 * n]) == [(0, "MIT"), (size + 1, "MIT"), (2 * size + 1, "Apache-2.0")]
+
+
 def test_similar_texts(spark, docs, nothing):
     words = [f"w{i}" for i in range(200)]
     near = [" ".join(words), " ".join([*words[:100], "changed", *words[101:]]), " ".join(words).upper(), " ".join(words[:120])]

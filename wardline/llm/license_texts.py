@@ -146,13 +146,13 @@ _NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC BY-NC 4.0 License"],
 }
 #: The notices around a name.
-_NOTICES = [
+_AROUND = [
     "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}",
     "This work is licensed under {}", "This work is licensed under the {}", "Distributed under the {}",
     "This project is licensed under the {}", "SPDX-License-Identifier: {}", "License: {}",
 ]
 
-KNOWN_TEXTS: list[tuple[str, str]] = [
-    *TEXTS,
-    *((license, notice.format(name)) for license, names in _NAMES.items() for name in names for notice in _NOTICES),
+NOTICES: list[tuple[str, str]] = [
+    (license, notice.format(name)) for license, names in _NAMES.items() for name in names for notice in _AROUND
 ]
+KNOWN_TEXTS: list[tuple[str, str]] = [*TEXTS, *NOTICES]
