@@ -206,6 +206,34 @@ def test_similar_vectors(spark):
     assert vector_links.link_vectors(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.5, 0.7, 0.8, 0.9])  # the mean cosine of any two vectors
+@pytest.mark.parametrize("cosine", [0.98, 0.985])
+def test_codes_bring_pairs_at_the_threshold_together(shared, cosine):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(3000, 64))
+    x[:, 0] = 0
+    x *= np.sqrt(1 - shared) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[:, 0] = np.sqrt(shared)
+    codes, bits = vector_links.fitting_codes([x[:2000]], 0.98)
+    assert vector_links.share_met(x[2000:], codes[64], cosine, seed=6).mean() > 0.9
+    assert bits == 64 or shared > 0.5  # no longer than needed
+
+
+def test_linked_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(7)
+    x = random.normal(size=(300, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:, 0] += 2.0
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = random.normal(size=x.shape)
+    away -= (away * x).sum(1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.concatenate([x, 0.981 * x + np.sqrt(1 - 0.981**2) * away])
+    linked = (x @ x.T >= 0.98).sum() - len(x)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert 0.9 * linked < vector_links.link_vectors(df).agg(F.sum("n_links")).first()[0] <= linked
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(30)] + [(100, 101), (101, 99)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))

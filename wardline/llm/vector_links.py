@@ -1,11 +1,14 @@
 """Near duplicates among embeddings: binary codes for finding them, the vectors for deciding.
 
 Iterative quantisation learns a rotation after which the signs of a vector's
-coordinates are balanced and keep most of its direction: 64 bits a vector. Vectors
-that are close differ in few bits. With the code cut into eight segments, two
-codes that differ in at most six bits agree in at least two segments, so tables
-keyed by each pair of segments bring them together (multi-index hashing). Those that
-meet are compared by their original vectors in double precision.
+coordinates are balanced and keep most of its direction. Vectors that are close
+differ in few bits. The code is cut into segments of eight bits, and tables keyed by
+each pair of segments bring together what agrees in two of them (multi-index
+hashing). Those that meet are compared by their original vectors in double precision.
+
+Pairs that meet in no table aren't found. How many that are depends on the vectors:
+where all share a direction, less is left to tell them apart by. Codes therefore get
+longer until nearly all pairs planted right at the threshold meet.
 """
 
 from __future__ import annotations
@@ -26,9 +29,11 @@ THRESHOLD = 0.98
 #: Vectors that the rotation is learned from, at most: those whose ids hash lowest.
 TRAINING_VECTORS = 10_000
 ROUNDS = 30
-BITS, SEGMENTS = 64, 8
-#: Segments that must agree. Above some hundred million vectors a label, 3 keeps the tables' buckets small.
+BITS = 64
+#: Segments of a code that must agree.
 AGREEING = 2
+#: Share of the pairs at the threshold that must meet, and the segments at which codes stop growing for it.
+RECALL, MOST_SEGMENTS = 0.95, 32
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -58,6 +63,32 @@ def learn_codes(vectors: np.ndarray, bits: int = BITS, rounds: int = ROUNDS, see
     return centre, np.concatenate(blocks, 1)[:, :bits]
 
 
+def share_met(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], threshold: float, seed: int = 0) -> np.ndarray:
+    """For each unit vector, whether a random one with a cosine of ``threshold`` to it would meet it in a table."""
+    centre, turn = code
+    away = np.random.default_rng(seed).normal(size=vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.sqrt((away * away).sum(1, keepdims=True)), 1e-300)
+    near = threshold * vectors + np.sqrt(max(0.0, 1 - threshold**2)) * away
+    differ = ((vectors - centre) @ turn >= 0) != ((near - centre) @ turn >= 0)
+    return (~differ.reshape(len(vectors), -1, 8).any(2)).sum(1) >= AGREEING
+
+
+def fitting_codes(vectors: list[np.ndarray], threshold: float) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int]:
+    """Codes by dimension for blocks of unit vectors, and their length in bits: the shortest that reaches ``RECALL``.
+
+    That is tested on every fifth vector, which the codes aren't learned from: they suit those they know better.
+    """
+    bits = BITS
+    learned = [x[np.arange(len(x)) % 5 > 0] if len(x) > 1 else x for x in vectors]
+    while True:
+        codes = {x.shape[1]: learn_codes(x, bits) for x in learned}
+        met = [share_met(x[::5], codes[x.shape[1]], threshold) for x in vectors]
+        if not met or np.concatenate(met).mean() >= RECALL or bits >= 8 * MOST_SEGMENTS:
+            return codes, bits
+        bits += 32
+
+
 def _usable(vector: str) -> Column:
     """Whether a vector has a direction: no null, no infinite or undefined value, not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -71,6 +102,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     cosine of at least ``threshold``, ``component_id`` is the smallest id that links
     lead to, and ``kept`` marks its row. Vectors without a label, an id or a direction
     link with nothing. Equal vectors are compared once, however many there are.
+    Of the pairs right at the threshold about ``RECALL`` are found, of closer ones more.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
@@ -88,39 +120,37 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
     distinct = staged(distinct, "distinct-vectors")
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).select("v").toPandas()["v"]
-    codes = {}
-    for size in sorted(set(map(len, sample))):
-        codes[size] = learn_codes(_unit(np.stack([x for x in sample if len(x) == size])))
+    codes, bits = fitting_codes([_unit(np.stack([x for x in sample if len(x) == size])) for size in sorted(set(map(len, sample)))], threshold)
     sent = spark.sparkContext.broadcast(codes)
+    choices = list(combinations(range(bits // 8), AGREEING))
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<short>")
     def code(v: pd.Series) -> pd.Series:
-        out = np.zeros(len(v), np.uint64)
+        out = np.zeros((len(v), bits // 8), np.int16)
         sizes = v.map(len).to_numpy()
         for size in np.unique(sizes):
             # A dimension that the sample lacks gets a random rotation.
-            centre, turn = sent.value.get(size) or learn_codes(np.eye(size), rounds=0)
+            centre, turn = sent.value.get(size) or learn_codes(np.eye(size), bits, rounds=0)
             at = np.flatnonzero(sizes == size)
             signs = (_unit(np.stack(v.iloc[at].to_list())) - centre) @ turn >= 0
-            out[at] = np.packbits(signs, axis=1).view(">u8")[:, 0]
-        return pd.Series(out.view(np.int64))
+            out[at] = np.packbits(signs, axis=1)
+        return pd.Series(list(out))
 
     coded = staged(distinct.withColumn("code", code("v")), "vector-codes")
-    tables = [F.struct(F.lit(t).alias("t"), *(F.expr(f"shiftrightunsigned(code, {8 * s}) & 255").alias(f"s{i}") for i, s in enumerate(chosen))) for t, chosen in enumerate(combinations(range(SEGMENTS), AGREEING))]
+    tables = [F.struct(F.lit(t).alias("t"), *(F.col("code")[s].alias(f"s{i}") for i, s in enumerate(chosen))) for t, chosen in enumerate(choices)]
     keyed = coded.select("id", "label", F.size("v").alias("size"), F.explode(F.array(*tables)).alias("k"))
     met = block_pairs(keyed.select(F.xxhash64("label", "size", "k").alias("bucket"), "id", F.col("k.t").alias("table")))
     tasks = met.join(coded.select("id", "copies", "v", "code"), "id").repartition("task").sortWithinPartitions("task")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        choices = list(combinations(range(SEGMENTS), AGREEING))
         for table in groups(batches, "task"):
             unit = _unit(table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1))
             linked = comparable(table) & (unit @ unit.T >= threshold)
             if linked.any():
                 # A pair that meets in several tables counts in the first.
-                code, chosen = table["code"].to_numpy(), choices[table["table"][0].as_py()]
+                code, chosen = table["code"].combine_chunks().flatten().to_numpy().reshape(len(table), -1), choices[table["table"][0].as_py()]
                 for s in set(range(chosen[-1])) - set(chosen):
-                    part = code >> (8 * s) & 255
+                    part = code[:, s]
                     linked &= part[:, None] != part[None]
                 if (found := found_links(table, linked)) is not None:
                     yield found
