@@ -137,6 +137,14 @@ def test_learned_formats_tell_credentials_from_words():
     assert sum(model.is_secret(word(22)) for _ in range(200)) == 0
 
 
+def test_very_long_values_are_found_but_not_learned_from(spark):
+    # Made-up hexadecimal runs.
+    texts = ["0123456789abcdef" * 2, "0123456789abcdef" * 5_000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.value for r in secrets.labelled_values(df).collect()] == texts[:1]
+    assert {r.spans[0].end for r in secrets.scan_secrets(df).collect()} == {len(t) for t in texts}
+
+
 def test_licenses(spark, nothing):
     mit = next(t for name, t in KNOWN_TEXTS if name == "MIT")
     texts = ["Copyright (c) 2020 A. Body\n" + mit.upper(), "some text\nReleased under the MIT Licence!", "The licence is a topic.", None, ""]

@@ -37,6 +37,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 
 #: Values of each kind that the automata learn from, at most: those whose hashes are lowest.
 SAMPLE = 1_000
+#: Longer values aren't learned from, as each character can take a state of the driver's memory. They are scored whole.
+LEARNED_CHARS = 256
 #: Significance below which two states count as different.
 ALPHA = 0.01
 #: How much likelier a reported token must be as a credential (natural logarithm).
@@ -177,7 +179,7 @@ class FormatModel:
 def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
     """Columns kind and value: the patterns' finds and other long tokens, ``sample`` of each kind.
 
-    Every text is searched. The sample is that of the lowest hashes, so each task
+    Every text is searched; values over ``LEARNED_CHARS`` are left out. The sample is that of the lowest hashes, so each task
     hands on no more than it may contain, and any split of the corpus gives the same.
     """
 
@@ -192,6 +194,8 @@ def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -
                 spans = base_spans(t)
                 values = [(KINDS[k], ASSIGN.match(t, a)[2] if k == 0 else t[a:b]) for a, k, b in spans]
                 for kind, value in [*values, *(("other", t[a:b]) for a, b in other_tokens(t, spans))]:
+                    if len(value) > LEARNED_CHARS:
+                        continue
                     best[kind][value] = xxhash.xxh64_intdigest(value) >> 1
                     if len(best[kind]) > 8 * sample:
                         trim(kind)
