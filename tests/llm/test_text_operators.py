@@ -137,6 +137,20 @@ def test_learned_formats_tell_credentials_from_words():
     assert sum(model.is_secret(word(22)) for _ in range(200)) == 0
 
 
+def test_short_credentials_of_a_learned_format():
+    # Made-up credentials, words, telephone numbers and dates.
+    random = np.random.default_rng(8)
+    text = lambda chars, n: "".join(random.choice(list(chars), n))
+    number = lambda: f"555-{random.integers(1000, 9999)}" if random.random() < 0.5 else f"20{random.integers(10, 99)}-0{random.integers(1, 9)}-{random.integers(10, 28)}"
+    words = [text("etaoinshrdlu", random.integers(6, 15)) for _ in range(600)]
+    numbers = [number() for _ in range(600)]
+    samples = {"hex": [text("0123456789abcdef", 32) for _ in range(300)], "word": words[:300], "number": numbers[:300]}
+    model = secrets.FormatModel(samples)
+    bare = ["7f" + text("0123456789abcdef", 10) for _ in range(100)]
+    assert sum(len(model.spans(f"use {x} here")) for x in bare) >= 90
+    assert not model.spans(" ".join(words[300:] + numbers[300:]))
+
+
 def test_very_long_values_are_found_but_not_learned_from(spark):
     # Made-up hexadecimal runs.
     texts = ["0123456789abcdef" * 2, "0123456789abcdef" * 5_000]

@@ -4,9 +4,8 @@ The patterns know assignments ("password = ..."), access key ids and long
 hexadecimal runs. Their finds are labelled credentials. From a bounded sample of
 them a probabilistic automaton is inferred per kind: the credentials' prefix tree,
 whose states are merged wherever their outgoing frequencies don't differ
-significantly. An automaton of ordinary long tokens is the counterweight. Every
-other token of the corpus is scored by all of them, and one that is far likelier as
-a credential than as an ordinary token is reported with kind ``format``.
+significantly. Automata of ordinary tokens (long ones, words and numbers) are the counterweight. Every other token of the corpus is scored, and one that is far likelier
+as a credential than as an ordinary token is reported with kind ``format``.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from pyspark.sql import functions as F
 from wardline.llm.common import staged, text_of
 
 KINDS = ("assign", "access", "hex", "format")
+#: What the automata learn from.
+SAMPLED = (*KINDS[:3], "other", "word", "number")
 #: Letters match in either case, but only ASCII ones.
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -32,8 +33,15 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Characters of the shortest credential.
+SHORTEST = 6
 #: Tokens that could be credentials of a format without a pattern.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{SHORTEST},}}")
+LETTER = re.compile(r"[A-Za-z]")
+#: From this length on, tokens are compared with long ordinary ones, otherwise with words or numbers.
+LONG = 16
+#: Short tokens whose verdict a task remembers, at most: words recur.
+REMEMBERED = 200_000
 
 #: Values of each kind that the automata learn from, at most: those whose hashes are lowest.
 SAMPLE = 1_000
@@ -59,7 +67,7 @@ def base_spans(text: str) -> list[Span]:
     low = text.lower()
     if any(w in low for w in ASSIGN_WORDS):
         # The length is tested afterwards: a value that is too short still uses up its text.
-        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -67,7 +75,10 @@ def base_spans(text: str) -> list[Span]:
 
 
 def other_tokens(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Long tokens that no span touches."""
+    """Tokens that no span touches and that are long enough for a credential."""
+    if not spans:
+        yield from (m.span() for m in CANDIDATE.finditer(text))
+        return
     at = 0
     for m in CANDIDATE.finditer(text):
         while at < len(spans) and spans[at][2] <= m.start():
@@ -158,17 +169,36 @@ class Automaton:
         return total + math.log((self.ended[at] + 0.01) / (self.passed[at] + 0.12))
 
 
+def ordinary_kind(token: str) -> str:
+    """Long tokens, words, and short ones without letters: numbers, dates and addresses, rare among words."""
+    if len(token) >= LONG:
+        return "other"
+    return "word" if LETTER.search(token) else "number"
+
+
 class FormatModel:
-    """Automata of credentials, and one of ordinary tokens."""
+    """Automata of credentials, and of ordinary tokens: long ones, words and numbers."""
 
     def __init__(self, samples: dict[str, list[str]]):
         self.secret = [Automaton(samples[k]) for k in KINDS[:3] if samples.get(k)]
-        self.ordinary = Automaton(samples.get("other", []))
+        self.ordinary = {k: Automaton(samples.get(k, [])) for k in SAMPLED[3:]}
+        self._verdicts: dict[str, bool] = {}
+
+    def gain(self, token: str) -> float:
+        """How much likelier the token is as a credential than as an ordinary token (natural logarithm)."""
+        return max(a.log_likelihood(token) for a in self.secret) - self.ordinary[ordinary_kind(token)].log_likelihood(token)
 
     def is_secret(self, token: str) -> bool:
         if not self.secret:
             return False
-        return max(a.log_likelihood(token) for a in self.secret) - self.ordinary.log_likelihood(token) >= MIN_GAIN
+        if len(token) >= LONG:
+            return self.gain(token) >= MIN_GAIN
+        known = self._verdicts.get(token)
+        if known is None:
+            if len(self._verdicts) >= REMEMBERED:
+                self._verdicts.clear()
+            known = self._verdicts[token] = self.gain(token) >= MIN_GAIN
+        return known
 
     def spans(self, text: str) -> list[Span]:
         """All spans of a text by start, then kind."""
@@ -177,14 +207,14 @@ class FormatModel:
 
 
 def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """Columns kind and value: the patterns' finds and other long tokens, ``sample`` of each kind.
+    """Columns kind and value: the patterns' finds and other tokens, long and short, ``sample`` of each kind.
 
     Every text is searched; values over ``LEARNED_CHARS`` are left out. The sample is that of the lowest hashes, so each task
     hands on no more than it may contain, and any split of the corpus gives the same.
     """
 
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[str, dict[str, int]] = {k: {} for k in (*KINDS[:3], "other")}
+        best: dict[str, dict[str, int]] = {k: {} for k in SAMPLED}
 
         def trim(kind: str) -> None:
             best[kind] = dict(heapq.nsmallest(sample, best[kind].items(), key=lambda x: (x[1], x[0])))
@@ -193,8 +223,8 @@ def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -
             for t in batch.column(0).to_pylist():
                 spans = base_spans(t)
                 values = [(KINDS[k], ASSIGN.match(t, a)[2] if k == 0 else t[a:b]) for a, k, b in spans]
-                for kind, value in [*values, *(("other", t[a:b]) for a, b in other_tokens(t, spans))]:
-                    if len(value) > LEARNED_CHARS:
+                for kind, value in [*values, *((ordinary_kind(t[a:b]), t[a:b]) for a, b in other_tokens(t, spans))]:
+                    if len(value) > LEARNED_CHARS or value in best[kind]:
                         continue
                     best[kind][value] = xxhash.xxh64_intdigest(value) >> 1
                     if len(best[kind]) > 8 * sample:
@@ -206,7 +236,7 @@ def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -
 
     found = docs.select(text_of(text).alias("text")).mapInArrow(lowest, "kind string, value string, hash long")
     found = staged(found.distinct(), "labelled-values")
-    parts = [found.where(F.col("kind") == k).orderBy("hash", "value").limit(sample) for k in (*KINDS[:3], "other")]
+    parts = [found.where(F.col("kind") == k).orderBy("hash", "value").limit(sample) for k in SAMPLED]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
