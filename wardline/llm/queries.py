@@ -11,7 +11,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import licenses, packing, piece_tokens, quality_rules, repeated_lines, secrets, text_links, token_files, toxicity, vector_links
+from wardline.llm import (
+    exact_copies,
+    licenses,
+    packing,
+    phrases,
+    piece_tokens,
+    quality_rules,
+    repeated_lines,
+    secrets,
+    text_links,
+    token_files,
+    toxicity,
+    vector_links,
+)
 from wardline.session import OUTPUT_FOLDER, shared_dir
 from wardline.sources.tables import read_table
 
@@ -101,3 +114,14 @@ def text_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its near duplicates' number, their group, and whether it stands for the group."""
     return vector_links.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def exact_copies_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one that stays of those with the same text, how many there are, and the text's digest."""
+    marked = exact_copies.mark_copies(read_table(spark, folder, "documents"))
+    return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))

@@ -12,99 +12,27 @@ lines and shuffles more, but the result is the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.common import WHITE, staged, text_of
+from wardline.llm.bloom import has, repeated_filter
+from wardline.llm.common import LOWER, UPPER, WHITE, staged, text_of
 
 #: Bits of each filter (a power of two). Ten a distinct line suspect about 1 % of
 #: the unique ones. The driver and every Python worker hold an eighth of it in bytes.
 FILTER_BITS = 2**27
-PROBES = 3
-#: A filter travels in segments of this many bytes.
-SEGMENT_BYTES = 2**16
 #: Lines of fewer characters are left alone.
 MIN_CHARS = 10
 LAST_ID = 2**63 - 1
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def line_key(line: Column) -> Column:
     """Lines with equal keys count as the same line."""
     return F.translate(F.btrim(line, F.lit(WHITE)), UPPER, LOWER)
 
 
-def _places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The bits that stand for each hash."""
-    h = hashes.view(np.uint64)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    return [(h + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(PROBES)]
-
-
-def _has(filter_: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
-    found = np.ones(len(places[0]), dtype=bool)
-    for p in places:
-        found &= (filter_[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return found
-
-
-def _add(filter_: np.ndarray, places: list[np.ndarray]) -> None:
-    for p in places:
-        np.bitwise_or.at(filter_, p >> np.uint64(3), np.uint8(1) << (p & np.uint64(7)).astype(np.uint8))
-
-
-def repeated_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A Bloom filter with every hash that occurs in two or more rows of array column ``hashes``.
-
-    Each row's own hashes must be distinct. The result has ``bits / 8`` bytes.
-    """
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            values, counts = np.unique(batch.column(0).flatten().to_numpy(zero_copy_only=False), return_counts=True)
-            places = _places(values, bits)
-            seen = _has(once, places) | (counts > 1)
-            _add(twice, [p[seen] for p in places])
-            _add(once, places)
-        squeeze = zstandard.ZstdCompressor(level=1).compress  # mostly zeros
-        for a in range(0, len(once), SEGMENT_BYTES):
-            pair = once[a : a + SEGMENT_BYTES], twice[a : a + SEGMENT_BYTES]
-            if pair[0].any():
-                row = [pa.array([a // SEGMENT_BYTES], pa.int32()), *(pa.array([squeeze(x.tobytes())]) for x in pair)]
-                yield pa.RecordBatch.from_arrays(row, names=["segment", "once", "twice"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # a few segments, whatever the number of tasks
-        expand = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for segment, *pair in zip(*(c.to_pylist() for c in batch.columns)):
-                once, twice = (np.frombuffer(expand(x), np.uint8) for x in pair)
-                if segment in held:
-                    o, t = held[segment]
-                    once, twice = o | once, t | twice | (o & once)
-                held[segment] = once, twice
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.int32()), pa.array([t.tobytes() for _, t in held.values()], pa.binary())],
-            names=["segment", "twice"],
-        )
-
-    parts = hashes.select("hashes").mapInArrow(fill, "segment int, once binary, twice binary")
-    merged = parts.repartition("segment").mapInArrow(merge, "segment int, twice binary")
-    out = np.zeros(bits // 8, np.uint8)
-    for r in merged.collect():
-        a = r["segment"] * SEGMENT_BYTES
-        out[a : a + len(r["twice"])] = np.frombuffer(r["twice"], np.uint8)
-    return out
-
-
 def drop_repeated_lines(
     docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS, filter_bits: int = FILTER_BITS
 ) -> DataFrame:
@@ -134,7 +62,7 @@ def drop_repeated_lines(
         """Places in the array of the hashes that may be repeats."""
         sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
         flat = np.concatenate(hashes.to_list()) if len(hashes) else np.zeros(0, np.int64)
-        found = _has(sent.value, _places(flat, len(sent.value) * 8))
+        found = has(sent.value, flat)
         ends = np.cumsum(sizes)
         place = np.flatnonzero(found)
         row = np.searchsorted(ends, place, side="right")
