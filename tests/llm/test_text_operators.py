@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,12 @@ def test_quality_measurements(spark, docs, nothing):
     assert quality_rules.keep_good(nothing).count() == 0
 
 
+def test_very_long_texts_repeat_only_what_they_repeat(spark, scratch):
+    words = [f"{i:x}" for i in range(4_190_000)]
+    pq.write_table(pa.table({"doc_id": [0], "text": [" ".join(words + words[1000:1050])]}), f"{scratch}/long.parquet")
+    assert quality_rules.quality_ledger(spark.read.parquet(f"{scratch}/long.parquet")).select("n_words", "n_repeat_words").first() == (4_190_050, 100)
+
+
 def test_policies_and_ablation(spark):
     good = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     df = spark.createDataFrame([(1, good), (2, good + " ###" * 20), (3, "few words")], "doc_id long, text string")

@@ -50,15 +50,32 @@ def rejected(failed_bits: str | Column, policy: str) -> Column:
     return bits.bitwiseAND(F.lit(policy_mask(policy))) != 0
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is evaluated once and never written to a row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _repeated(places: str, seed: int) -> str:
+    """SQL for those of some places in ``w`` whose three-word windows are equal by a hash.
+
+    Each window becomes a long, the hash above its place. Sorted, equal ones are neighbours.
+    """
+    windows = f"sort_array(transform({places}, i -> shiftleft(xxhash64({seed}, w[i], w[i + 1], w[i + 2]), bits) | cast(i as bigint)))"
+    near = " or ".join(f"coalesce(shiftright(x, bits) = shiftright(get(windows, j {side} 1), bits), false)" for side in "-+")
+    return _let("windows", windows, f"transform(filter(windows, (x, j) -> {near}), x -> x & (shiftleft(1L, bits) - 1))")
+
+
 def _measured(docs: DataFrame, text: str) -> DataFrame:
     """Columns ``doc`` (the whole input row) and the measurements.
 
-    Words in repeated windows: each three-word window becomes one long, a hash in
-    the high bits and its position in as many low bits as the text needs. Sorting
-    these longs brings equal windows together in n log n steps, however long or
-    repetitive the text is.
+    Words in repeated windows are found by sorting, in n log n steps however long or
+    repetitive a text is. The more words there are, the fewer bits are left for a hash, so
+    windows that look equal are compared again by another one.
     """
     body = F.btrim(F.col("text"), F.lit(WHITE))
+    every = "if(size(w) < 4, cast(array() as array<int>), sequence(0, size(w) - 3))"
+    covered = f"""aggregate(sort_array({_repeated(_repeated(every, 0), 1)}), named_struct('words', 0L, 'end', 0L),
+        (s, p) -> named_struct('words', s.words + p + 3 - greatest(p, s.end), 'end', p + 3), s -> s.words)"""
     return (
         docs.select(F.struct("*").alias("doc"), text_of(text).alias("text"))
         .select(
@@ -67,33 +84,13 @@ def _measured(docs: DataFrame, text: str) -> DataFrame:
             F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "").alias("lines"),
             F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         )
-        .withColumns({"n": F.size("w"), "bits": F.expr("int(ceil(log2(size(w) + 1)))")})
-        .withColumn(
-            "windows",
-            F.expr(
-                """if(n < 4, cast(array() as array<bigint>), sort_array(transform(sequence(0, n - 3),
-                i -> shiftleft(xxhash64(w[i], w[i + 1], w[i + 2]), bits) | cast(i as bigint))))"""
-            ),
-        )
-        .withColumn(
-            "again",
-            F.expr(
-                """sort_array(transform(filter(windows, (x, j) ->
-                coalesce(shiftright(x, bits) = shiftright(get(windows, j - 1), bits), false)
-                or coalesce(shiftright(x, bits) = shiftright(get(windows, j + 1), bits), false)),
-                x -> x & (shiftleft(1L, bits) - 1)))"""
-            ),
-        )
         .select(
             "doc",
-            F.col("n").cast("long").alias("n_words"),
+            F.size("w").cast("long").alias("n_words"),
             F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
             "n_symbols",
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.expr(
-                """aggregate(again, named_struct('words', 0L, 'end', 0L), (s, p) -> named_struct(
-                'words', s.words + p + 3 - greatest(p, s.end), 'end', p + 3), s -> s.words)"""
-            ).alias("n_repeat_words"),
+            F.expr(_let("bits", "int(ceil(log2(size(w) + 1)))", covered)).alias("n_repeat_words"),
             F.size("lines").cast("long").alias("n_lines"),
             F.size(F.filter("w", lambda x: x.rlike("\\p{L}"))).cast("long").alias("n_alpha_words"),
         )
