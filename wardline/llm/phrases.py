@@ -37,6 +37,9 @@ NO_LANGUAGE = "und"
 #: Bytes of text whose fingerprints are counted at once.
 CHUNK_BYTES = 4_000_000
 
+#: Counts that a task adds up before it sends them on.
+HELD_ROWS = 2_000_000
+
 #: Bytes that end a piece of text: . , ; : ! ? and line feed to carriage return. Phrases don't cross them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes between words.
@@ -134,6 +137,25 @@ def words_of(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES)
             yield Words(coded.dictionary, coded.indices.to_numpy(), piece, doc, seeds), languages
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts with ``n`` added up over a task's chunks, as far as ``HELD_ROWS`` rows reach."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        if sum(map(len, held)) > HELD_ROWS:
+            held = [_added(held)]
+            if len(held[0]) > HELD_ROWS // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _added(held).to_batches()
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    names = tables[0].column_names
+    summed = pa.concat_tables(tables).group_by(names[:-1], use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns({"n_sum": "n"}).select(names).combine_chunks()
+
+
 def _counted(hashes: np.ndarray) -> pa.RecordBatch:
     values, counts = np.unique(hashes, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["fingerprint", "n"])
@@ -201,8 +223,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", m
     filters = {size: single if size == 1 else pairs if size == 2 else longer for size in range(1, most_words + 1)}
 
     def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, languages in words_of(batches):
-            yield spelled_out(words, languages, {size: known.value for size, known in filters.items()})
+        known = {size: f.value for size, f in filters.items()}
+        return _summed(spelled_out(words, languages, known) for words, languages in words_of(batches))
 
     counts = texts.mapInArrow(materialise, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return staged(counts.where((F.col("n") >= least) | F.col("phrase").isNull()), "frequent-phrases")
