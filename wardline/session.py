@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
 NAMESPACE_KEY = "wardline.namespace"
 # Bumped whenever the layout of written tables changes, so a new layout never
 # resumes from tables or checkpoints written in an older one.
-STORAGE_VERSION = "v1"
+STORAGE_VERSION = "v2"
 
 
 def namespace(spark: SparkSession) -> str:
