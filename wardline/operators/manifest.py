@@ -37,7 +37,12 @@ def with_digest(files: DataFrame) -> DataFrame:
 
 def manifest_lines(files: DataFrame) -> DataFrame:
     """(line_no, path, sha256, line) of the targets, numbered in manifest order."""
-    digests = with_digest(manifest_targets(files)).select("path", "sha256")
+    return lines_of(manifest_targets(files))
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The manifest lines of all the given files."""
+    digests = with_digest(files).select("path", "sha256")
     numbered = with_position(digests, [F.lower(F.col("path")), F.col("path")], "line_no")
     return numbered.select(
         F.col("line_no").cast("int").alias("line_no"),

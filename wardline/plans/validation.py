@@ -453,6 +453,43 @@ def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return g.select(ENTITY, HOUR, missing.alias("missing_in")).where(F.col("missing_in").isNotNull())
 
 
+def stays_open_by_hour(stays: DataFrame) -> DataFrame:
+    """(hour, n_stays): how many stays (los_hours) cover each hour, up to the end of the longest.
+
+    Stays are counted by length first. Every hour between two lengths that occur is covered
+    by the stays of the longer one and of all beyond it, so only lengths are ever summed up
+    (one row each, whatever the number of stays) and no stay is spread out into its hours.
+    """
+    lengths = stays.groupBy("los_hours").agg(F.count("*").alias("n"))
+    longer = Window.orderBy(F.desc("los_hours"))
+    shorter = Window.orderBy("los_hours")
+    steps = lengths.select(
+        F.lag("los_hours", 1, 0).over(shorter).alias("since"), "los_hours", F.sum("n").over(longer).alias("n_stays")
+    )
+    return steps.select(F.explode(F.sequence("since", F.col("los_hours") - 1)).alias(HOUR), "n_stays")
+
+
+def stay_completeness_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour since admission: the stays that reach it, and those with vitals, labs and both at that hour."""
+    stays = checks.stay_lengths(read_table(spark, folder, "patients")).where("los_hours > 0")
+    series = [
+        read_table(spark, folder, name).select(*KEY, F.lit(name == "vitals").alias("v"), F.lit(name == "labs").alias("b"))
+        for name in ("vitals", "labs")
+    ]
+    covered = series[0].unionByName(series[1]).groupBy(*KEY).agg(F.bool_or("v").alias("v"), F.bool_or("b").alias("b"))
+    inside = covered.join(stays, ENTITY).where((F.col(HOUR) >= 0) & (F.col(HOUR) < F.col("los_hours")))
+    found = inside.groupBy(HOUR).agg(
+        F.count_if("v").alias("n_vitals"), F.count_if("b").alias("n_labs"), F.count_if(F.col("v") & F.col("b")).alias("n_both")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_vitals", "n_labs", "n_both")]
+    return (
+        stays_open_by_hour(stays)
+        .join(found, HOUR, "left")
+        .select(HOUR, "n_stays", *counts)
+        .withColumn("share_covered", F.col("n_both") / F.col("n_stays"))
+    )
+
+
 # Reference statements (DuckDB) of what these jobs return, composed from the
 # per-rule counts in ``plans/sql/rule_counts.sql``.
 RULE_COUNTS_SQL = reference_sql("rule_counts")
@@ -515,5 +552,6 @@ KEY_ALIGNMENT_SQL = reference_sql("key_alignment")
 ENTITY_COVERAGE_SQL = reference_sql("entity_coverage")
 SERIES_PROFILE_SQL = reference_sql("series_profiles")
 SERIES_GAPS_SQL = reference_sql("stay_gaps")
+STAY_COMPLETENESS_SQL = reference_sql("stay_completeness")
 VIOLATION_SAMPLES_SQL = reference_sql("rule_samples")
 VITALS_REASONS_SQL = reference_sql("vitals_reasons")
