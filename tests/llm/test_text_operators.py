@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.llm import licenses, packing, piece_tokens, quality_rules, repeated_lines, secrets, text_links, token_files, toxicity, vector_links
+from wardline.llm.credential_formats import BASE64, CREDENTIALS, ORDINARY, made_up
 from wardline.llm.license_texts import KNOWN_TEXTS, TEXTS
 from wardline.llm.pairs import connected_components
 
@@ -144,6 +145,17 @@ def test_learned_formats_tell_credentials_from_words():
     assert sum(model.is_secret(word(22)) for _ in range(200)) == 0
 
 
+def test_documented_formats_are_told_from_identifiers(spark):
+    # Made-up tokens that the automata haven't seen, among made-up words.
+    words = spark.createDataFrame([(f"Some ordinary-looking words/{i} and under_scored names.",) for i in range(300)], "text string")
+    model = secrets.learn_formats(words)
+    tokens = lambda form: [f"see {t} here" for t in made_up(form, 100, seed=999)]
+    for name, form in CREDENTIALS.items():
+        assert sum(len(model.spans(t)) == 1 for t in tokens(form)) >= 90, name
+    for name, form in {**ORDINARY, "encoded": [(BASE64, 72, 76)]}.items():
+        assert sum(len(model.spans(t)) for t in tokens(form)) <= 2, name
+
+
 def test_short_credentials_of_a_learned_format():
     # Made-up credentials, words, telephone numbers and dates.
     random = np.random.default_rng(8)

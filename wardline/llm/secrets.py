@@ -1,11 +1,13 @@
 """Finding credentials in texts: fixed patterns, and formats learned from what they find.
 
 The patterns know assignments ("password = ..."), access key ids and long
-hexadecimal runs. Their finds are labelled credentials. From a bounded sample of
-them a probabilistic automaton is inferred per kind: the credentials' prefix tree,
-whose states are merged wherever their outgoing frequencies don't differ
-significantly. Automata of ordinary tokens (long ones, words and numbers) are the counterweight. Every other token of the corpus is scored, and one that is far likelier
-as a credential than as an ordinary token is reported with kind ``format``.
+hexadecimal runs. Their finds are labelled credentials, and so are made-up ones of
+documented formats. From a bounded sample of each kind a probabilistic automaton is
+inferred: the credentials' prefix tree, whose states are merged wherever their outgoing
+frequencies don't differ significantly. Automata of ordinary tokens are the counterweight:
+words, numbers and long tokens of the corpus, and identifiers that are no secret. Every
+other token is scored, and one that is far likelier as a credential than as an ordinary
+token is reported with kind ``format``.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.common import staged, text_of
+from wardline.llm.credential_formats import CREDENTIALS, ORDINARY, made_up
 
 KINDS = ("assign", "access", "hex", "format")
 #: What the automata learn from.
@@ -38,6 +41,7 @@ SHORTEST = 6
 #: Tokens that could be credentials of a format without a pattern.
 CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{SHORTEST},}}")
 LETTER = re.compile(r"[A-Za-z]")
+DIGIT = re.compile(r"[0-9]")
 #: From this length on, tokens are compared with long ordinary ones, otherwise with words or numbers.
 LONG = 16
 #: Short tokens whose verdict a task remembers, at most: words recur.
@@ -45,6 +49,8 @@ REMEMBERED = 200_000
 
 #: Values of each kind that the automata learn from, at most: those whose hashes are lowest.
 SAMPLE = 1_000
+#: Made-up tokens of each known format that they learn from besides.
+MADE_UP = 150
 #: Longer values aren't learned from, as each character can take a state of the driver's memory. They are scored whole.
 LEARNED_CHARS = 256
 #: Significance below which two states count as different.
@@ -181,16 +187,20 @@ class FormatModel:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.secret = [Automaton(samples[k]) for k in KINDS[:3] if samples.get(k)]
+        self.documented = [(set(map(len, samples[k])), Automaton(samples[k])) for k in CREDENTIALS if samples.get(k)]
         self.ordinary = {k: Automaton(samples.get(k, [])) for k in SAMPLED[3:]}
         self._verdicts: dict[str, bool] = {}
 
     def gain(self, token: str) -> float:
         """How much likelier the token is as a credential than as an ordinary token (natural logarithm)."""
-        return max(a.log_likelihood(token) for a in self.secret) - self.ordinary[ordinary_kind(token)].log_likelihood(token)
+        ordinary = self.ordinary[ordinary_kind(token)].log_likelihood(token)
+        best = max((a.log_likelihood(token) for a in self.secret), default=-math.inf)
+        if best - ordinary < MIN_GAIN and DIGIT.search(token) and LETTER.search(token):
+            # Documented formats have fixed lengths, which tells keys from encoded data.
+            best = max([best, *(a.log_likelihood(token) for sizes, a in self.documented if len(token) in sizes)])
+        return best - ordinary
 
     def is_secret(self, token: str) -> bool:
-        if not self.secret:
-            return False
         if len(token) >= LONG:
             return self.gain(token) >= MIN_GAIN
         known = self._verdicts.get(token)
@@ -244,8 +254,11 @@ def labelled_values(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -
 
 
 def learn_formats(docs: DataFrame, text: str = "text") -> FormatModel:
-    """Infer the automata from the corpus's own labelled credentials."""
-    samples: dict[str, list[str]] = {}
+    """Infer the automata from the corpus's own labelled credentials and from made-up tokens."""
+    samples = {name: made_up(form, MADE_UP, seed) for seed, (name, form) in enumerate(CREDENTIALS.items())}
+    for seed, form in enumerate(ORDINARY.values(), len(samples)):
+        for token in made_up(form, MADE_UP, seed):
+            samples.setdefault(ordinary_kind(token), []).append(token)
     for r in labelled_values(docs, text).collect():  # at most SAMPLE values a kind
         samples.setdefault(r["kind"], []).append(r["value"])
     return FormatModel(samples)
