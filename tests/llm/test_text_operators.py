@@ -281,6 +281,27 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(31)}, 99: 99, 100: 99, 101: 99}
 
 
+def test_components_of_a_centre_with_most_links(spark):
+    links = [(7, i) for i in range(10, 3000)] + [(2999, 5), (4000, 4001)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert got == {i: 5 for i in (5, 7, *range(10, 3000))} | {4000: 4000, 4001: 4000}
+
+
+def test_vectors_that_codes_cannot_tell_apart_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "MOST_SEGMENTS", 8)
+    random = np.random.default_rng(11)
+    x = 6 * np.eye(16)[0] + random.normal(size=(900, 16))  # made-up vectors that share a direction
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert vector_links.fitting_codes([x], 0.98) is None
+    near = (x @ x.T >= 0.98).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
+    assert {r.vec_id: r.n_links for r in vector_links.link_vectors(df).collect()} == dict(enumerate(near.tolist()))
+
+
+def test_more_segments_agree_among_very_many_vectors():
+    assert [vector_links.segments_to_agree(n) for n in (0, 1_000_000, 2**25, 2**26, 2**34)] == [2, 2, 2, 3, 4]
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     # Made-up words stand for harmless and harmful ones.
     random = np.random.default_rng(4)

@@ -7,6 +7,7 @@ Tasks report counts and a spanning set of links, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +19,20 @@ from wardline.llm.common import staged
 
 #: Members of a block. A task compares two blocks at a time.
 BLOCK = 512
+#: Rows and comparisons that a partition of such tasks should have, about.
+PART_ROWS, PART_PAIRS = 50_000, 64 * BLOCK**2
+#: Keys that hold more than one row in this many are joined by a broadcast, so at most this many keys are.
+HOT = 1000
 
 
-def block_pairs(members: DataFrame, block: int = BLOCK) -> DataFrame:
+def block_pairs(members: DataFrame, sizes: DataFrame, block: int = BLOCK) -> DataFrame:
     """Deal out the members of each ``bucket`` to pairs of blocks.
 
     Takes columns bucket, id and others, and adds task (a key of the block pair), side
-    (0 or 1) and crossed. Buckets of one member are left out. Every pair of members
-    meets in exactly one task: in one that holds a single block, or on different
-    sides of one that crosses two.
+    (0 or 1) and crossed. ``sizes`` has the count of each bucket that is wanted. Every
+    pair of members meets in exactly one task: in one that holds a single block, or on
+    different sides of one that crosses two.
     """
-    sizes = members.groupBy("bucket").count().where("count > 1")
     own, n = F.col("own"), F.col("n")
     return (
         members.join(sizes, "bucket")
@@ -44,6 +48,22 @@ def block_pairs(members: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
+def block_tasks(members: DataFrame, *facts: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The members of buckets of two or more, sorted by their pair of blocks, with ``facts`` about each id.
+
+    The number of partitions follows from the comparisons and rows to come, not from
+    bytes: a few large buckets are little data and most of the work.
+    """
+    sizes = staged(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    n = F.col("count").cast("double")
+    rows, pairs = sizes.agg(F.sum(n * F.ceil(n / block)), F.sum(n * n)).first()
+    parts = math.ceil((rows or 0) / PART_ROWS + (pairs or 0) / PART_PAIRS)
+    tasks = block_pairs(members, sizes, block)
+    for fact in facts:
+        tasks = tasks.join(fact, "id")
+    return tasks.repartition(max(parts, members.sparkSession.sparkContext.defaultParallelism), "task").sortWithinPartitions("task")
+
+
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of equal ``key`` in sorted batches, those of two rows or more."""
     rest: pa.Table | None = None
@@ -114,7 +134,7 @@ def with_groups(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataF
         distinct.select("k1", "k2", "id", "copies").join(counted, "id", "left").join(reached, "id", "left"), "linked-items"
     )
     component = F.coalesce("component", "id", "own_id")
-    return rows.join(known, ["k1", "k2"], "left").select(
+    return join_facts(rows, known, ["k1", "k2"], "copies").select(
         "own_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
         component.alias("component_id"),
@@ -122,6 +142,21 @@ def with_groups(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataF
     )
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, on: list[str], n_rows: str) -> DataFrame:
+    """Left join to ``facts``, which has one row per key and in ``n_rows`` the number of rows with that key.
+
+    Rows of the keys that hold more than one row in ``HOT`` stay where they are and get
+    their facts by a broadcast, of fewer than ``HOT`` rows; only the others are shuffled.
+    """
+    total = facts.agg(F.sum(n_rows)).first()[0] or 0
+    hot = F.col(n_rows) > total / HOT
+    names = [c for c in facts.columns if c not in on]
+    few = facts.where(hot).select(*on, F.struct(*names).alias("hot"))
+    met = rows.join(F.broadcast(few), on, "left")
+    plain = met.where("hot is null").select(rows.columns).join(facts.where(~hot), on, "left")
+    return plain.unionByName(met.where("hot is not null").select(*rows.columns, "hot.*"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns id and component: the smallest id that links (columns a, b) lead to.
 
@@ -134,12 +169,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Larger neighbours go to the smallest neighbour, the id itself included.
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n")), "least-neighbours")
+        large = join_facts(both, least, ["a"], "n").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = staged(large.distinct(), "larger-neighbours")
         # Then the id and its smaller neighbours go to the smallest of those.
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").union(least)
-        links = staged(small.distinct(), "links")
+        least = staged(large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "least-neighbours")
+        small = join_facts(large, least, ["a"], "n").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
+        links = staged(small.union(least.select("a", "m")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

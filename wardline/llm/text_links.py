@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.common import staged, text_of, text_slices
-from wardline.llm.pairs import LINKS, block_pairs, comparable, connected_components, found_links, groups, smallest_reached, with_groups
+from wardline.llm.pairs import LINKS, block_tasks, comparable, connected_components, found_links, groups, smallest_reached, with_groups
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -104,7 +104,7 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         *(F.struct(F.lit(t).alias("tree"), F.substring("signature", 2 * DEPTH * t + 1, 2 * floor).alias("prefix")) for t in range(TREES))
     )
     members = items.select("id", F.explode(prefixes).alias("p")).select(F.xxhash64("p").alias("bucket"), "id", "p.tree")
-    tasks = block_pairs(members).join(items.select("id", "signature"), "id").repartition("task").sortWithinPartitions("task")
+    tasks = block_tasks(members, items.select("id", "signature"))
 
     def join_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "task"):
@@ -181,13 +181,7 @@ def link_texts(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
     sets = staged(texts.mapInArrow(exact, "id long, shingles array<long>"), "exact-shingles")
-    tasks = (
-        block_pairs(members)
-        .join(distinct.select("id", "copies"), "id")
-        .join(sets, "id")
-        .repartition("task")
-        .sortWithinPartitions("task")
-    )
+    tasks = block_tasks(members, distinct.select("id", "copies"), sets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "task"):

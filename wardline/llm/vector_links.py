@@ -3,16 +3,19 @@
 Iterative quantisation learns a rotation after which the signs of a vector's
 coordinates are balanced and keep most of its direction. Vectors that are close
 differ in few bits. The code is cut into segments of eight bits, and tables keyed by
-each pair of segments bring together what agrees in two of them (multi-index
-hashing). Those that meet are compared by their original vectors in double precision.
+each choice of two segments bring together what agrees in both (multi-index hashing);
+for very many vectors more segments have to agree, so that tables' buckets stay small.
+Those that meet are compared by their original vectors in double precision.
 
 Pairs that meet in no table aren't found. How many that are depends on the vectors:
 where all share a direction, less is left to tell them apart by. Codes therefore get
-longer until nearly all pairs planted right at the threshold meet.
+longer until nearly all pairs planted right at the threshold meet. Where even the
+longest codes fall short, all vectors of a label are compared with each other, in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -23,16 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.common import staged
-from wardline.llm.pairs import LINKS, block_pairs, comparable, found_links, groups, with_groups
+from wardline.llm.pairs import LINKS, block_tasks, comparable, found_links, groups, with_groups
 
 THRESHOLD = 0.98
 #: Vectors that the rotation is learned from, at most: those whose ids hash lowest.
 TRAINING_VECTORS = 10_000
 ROUNDS = 30
 BITS = 64
-#: Segments of a code that must agree.
-AGREEING = 2
-#: Share of the pairs at the threshold that must meet, and the segments at which codes stop growing for it.
+#: Segments of a code that must agree, at least, and the unrelated vectors that may share a bucket before it takes one more.
+AGREEING, UNRELATED = 2, 512
+#: Share of the pairs at the threshold that must meet, and the most segments that codes may have for it.
 RECALL, MOST_SEGMENTS = 0.95, 32
 
 
@@ -63,7 +66,7 @@ def learn_codes(vectors: np.ndarray, bits: int = BITS, rounds: int = ROUNDS, see
     return centre, np.concatenate(blocks, 1)[:, :bits]
 
 
-def share_met(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], threshold: float, seed: int = 0) -> np.ndarray:
+def share_met(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], threshold: float, agreeing: int = AGREEING, seed: int = 0) -> np.ndarray:
     """For each unit vector, whether a random one with a cosine of ``threshold`` to it would meet it in a table."""
     centre, turn = code
     away = np.random.default_rng(seed).normal(size=vectors.shape)
@@ -71,21 +74,31 @@ def share_met(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], threshol
     away /= np.maximum(np.sqrt((away * away).sum(1, keepdims=True)), 1e-300)
     near = threshold * vectors + np.sqrt(max(0.0, 1 - threshold**2)) * away
     differ = ((vectors - centre) @ turn >= 0) != ((near - centre) @ turn >= 0)
-    return (~differ.reshape(len(vectors), -1, 8).any(2)).sum(1) >= AGREEING
+    return (~differ.reshape(len(vectors), -1, 8).any(2)).sum(1) >= agreeing
 
 
-def fitting_codes(vectors: list[np.ndarray], threshold: float) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int]:
+def segments_to_agree(n: int) -> int:
+    """How many segments of eight bits must agree among ``n`` vectors for buckets of about ``UNRELATED`` at most."""
+    return max(AGREEING, math.ceil(math.log2(max(n, 1) / UNRELATED) / 8))
+
+
+def fitting_codes(
+    vectors: list[np.ndarray], threshold: float, agreeing: int = AGREEING
+) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int] | None:
     """Codes by dimension for blocks of unit vectors, and their length in bits: the shortest that reaches ``RECALL``.
 
+    None if not even ``MOST_SEGMENTS`` segments do.
     That is tested on every fifth vector, which the codes aren't learned from: they suit those they know better.
     """
     bits = BITS
     learned = [x[np.arange(len(x)) % 5 > 0] if len(x) > 1 else x for x in vectors]
     while True:
         codes = {x.shape[1]: learn_codes(x, bits) for x in learned}
-        met = [share_met(x[::5], codes[x.shape[1]], threshold) for x in vectors]
-        if not met or np.concatenate(met).mean() >= RECALL or bits >= 8 * MOST_SEGMENTS:
+        met = [share_met(x[::5], codes[x.shape[1]], threshold, agreeing) for x in vectors]
+        if not met or np.concatenate(met).mean() >= RECALL:
             return codes, bits
+        if bits >= 8 * MOST_SEGMENTS:
+            return None
         bits += 32
 
 
@@ -104,7 +117,6 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     link with nothing. Equal vectors are compared once, however many there are.
     Of the pairs right at the threshold about ``RECALL`` are found, of closer ones more.
     """
-    spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
     alone = F.xxhash64(F.lit("alone"), "own_id")
     usable = F.col("own_id").isNotNull() & F.col("label").isNotNull() & _usable("v")
@@ -120,9 +132,40 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
     distinct = staged(distinct, "distinct-vectors")
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).select("v").toPandas()["v"]
-    codes, bits = fitting_codes([_unit(np.stack([x for x in sample if len(x) == size])) for size in sorted(set(map(len, sample)))], threshold)
-    sent = spark.sparkContext.broadcast(codes)
-    choices = list(combinations(range(bits // 8), AGREEING))
+    agreeing = segments_to_agree(distinct.count())
+    blocks = [_unit(np.stack([x for x in sample if len(x) == size])) for size in sorted(set(map(len, sample)))]
+    fitted = fitting_codes(blocks, threshold, agreeing)
+    if fitted:
+        members, coded, choices = _in_tables(distinct, *fitted, agreeing)
+    else:
+        # One bucket for each label and dimension: every pair is compared.
+        members = distinct.select(F.xxhash64("label", F.size("v")).alias("bucket"), "id", F.lit(0).alias("table"))
+        coded, choices = distinct.withColumn("code", F.array(F.lit(0).cast("short"))), [(0,)]
+    tasks = block_tasks(members, coded.select("id", "copies", "v", "code"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, "task"):
+            unit = _unit(table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1))
+            linked = comparable(table) & (unit @ unit.T >= threshold)
+            if linked.any():
+                # A pair that meets in several tables counts in the first.
+                code, chosen = table["code"].combine_chunks().flatten().to_numpy().reshape(len(table), -1), choices[table["table"][0].as_py()]
+                for s in set(range(chosen[-1])) - set(chosen):
+                    part = code[:, s]
+                    linked &= part[:, None] != part[None]
+                if (found := found_links(table, linked)) is not None:
+                    yield found
+
+    links = staged(tasks.mapInArrow(compare, LINKS), "vector-links")
+    return with_groups(staged(rows.select("own_id", "k1", "k2"), "vector-keys"), distinct, links).withColumnRenamed("own_id", "vec_id")
+
+
+def _in_tables(
+    distinct: DataFrame, codes: dict[int, tuple[np.ndarray, np.ndarray]], bits: int, agreeing: int
+) -> tuple[DataFrame, DataFrame, list[tuple[int, ...]]]:
+    """The vectors' places in the tables (bucket, id, table), the vectors with their codes, and each table's segments."""
+    sent = distinct.sparkSession.sparkContext.broadcast(codes)
+    choices = list(combinations(range(bits // 8), agreeing))
 
     @F.pandas_udf("array<short>")
     def code(v: pd.Series) -> pd.Series:
@@ -139,21 +182,5 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     coded = staged(distinct.withColumn("code", code("v")), "vector-codes")
     tables = [F.struct(F.lit(t).alias("t"), *(F.col("code")[s].alias(f"s{i}") for i, s in enumerate(chosen))) for t, chosen in enumerate(choices)]
     keyed = coded.select("id", "label", F.size("v").alias("size"), F.explode(F.array(*tables)).alias("k"))
-    met = block_pairs(keyed.select(F.xxhash64("label", "size", "k").alias("bucket"), "id", F.col("k.t").alias("table")))
-    tasks = met.join(coded.select("id", "copies", "v", "code"), "id").repartition("task").sortWithinPartitions("task")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, "task"):
-            unit = _unit(table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1))
-            linked = comparable(table) & (unit @ unit.T >= threshold)
-            if linked.any():
-                # A pair that meets in several tables counts in the first.
-                code, chosen = table["code"].combine_chunks().flatten().to_numpy().reshape(len(table), -1), choices[table["table"][0].as_py()]
-                for s in set(range(chosen[-1])) - set(chosen):
-                    part = code[:, s]
-                    linked &= part[:, None] != part[None]
-                if (found := found_links(table, linked)) is not None:
-                    yield found
-
-    links = staged(tasks.mapInArrow(compare, LINKS), "vector-links")
-    return with_groups(rows.select("own_id", "k1", "k2"), distinct, links).withColumnRenamed("own_id", "vec_id")
+    members = keyed.select(F.xxhash64("label", "size", "k").alias("bucket"), "id", F.col("k.t").alias("table"))
+    return members, coded, choices
