@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import lab, labs_df, patient, patients_df, stay, vital, vitals_df
-from wardline.plans.validation import Tables, rule_counts, validation_report, verdict
+from wardline.operators import checks
+from wardline.plans.validation import Tables, curated_tables, rule_counts, validation_report, verdict
 
 
 def counts(tables, ids=None):
@@ -145,3 +146,21 @@ def test_print_verdict_reports_first_failure(spark, capsys):
     out = capsys.readouterr().out
     assert code == 1
     assert "failed R24 vitals: 1 violations" in out and "warning R33" in out
+
+
+def test_counts_by_hour_are_dealt_to_more_tasks_as_rows_grow(spark):
+    v = vitals_df(spark, [vital(1, 0), vital(1, 0), vital(1, None), vital(2, 500)])
+    b = labs_df(spark, [lab(1, 0), lab(1, None), lab(3, 1), lab(3, 1)])
+    few, many = checks.hour_counts(v, b, 8), checks.hour_counts(v, b, 30 * checks.ROWS_PER_TASK)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 31)
+    for found in (few, many):
+        assert {tuple(r) for r in found.collect()} == {(1, 0, 2, 1), (1, None, 1, 1), (2, 500, 1, 0), (3, 1, 0, 2)}
+        assert checks.key_alignment(found).first().asDict() == {"vitals_only": 1, "labs_only": 2, "n_violations": 3}
+
+
+def test_merged_series_that_cover_the_same_hours_are_aligned(spark, scratch):
+    stays = [stay(spark, pid, 12) for pid in range(1, 41)]
+    for name, make, i in (("patients", patients_df, 0), ("vitals", vitals_df, 1), ("labs", labs_df, 2)):
+        make(spark, [r for s in stays for r in s[i]]).write.parquet(f"{scratch}/{name}.parquet")
+    assert counts(curated_tables(spark, scratch)) == counts(tables_of(spark, *([r for s in stays for r in s[i]] for i in range(3))))
+    assert counts(curated_tables(spark, scratch), ["R46"]) == {"R46": 0}

@@ -2,15 +2,16 @@
 
 Row rules of a table are fused into one aggregate (one ``count_if`` per rule), so
 a table is scanned once for all of them. Key rules work on a per-key count of
-each series, computed once and shared: surplus rows, the series profile, foreign
-keys, coverage, length and bounds all read that reduced table, and its exchange
-is reused across them inside one plan. Only counts and bounded samples ever
-reach the driver.
+both series, computed once: surplus rows, alignment, foreign keys, coverage,
+length and bounds all come from that reduced table. Only counts and bounded
+samples ever reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,11 @@ from wardline.operators.versions import current_patients
 from wardline.rules import Rule
 from wardline.schema import ENTITY, HOUR
 
+#: Rows of both series that one task counts by patient and hour.
+ROWS_PER_TASK = 1_000_000
+#: Hours of a patient that are counted in the same task.
+HOURS_TOGETHER = 96
+
 
 def row_rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """(rule_id, n_violations) for row rules over ``df``: one scan, one aggregate."""
@@ -136,25 +142,38 @@ def foreign_key_summary(child_ids: DataFrame, parent_ids: DataFrame, samples: in
     return side_by_side(count, ids)
 
 
-def key_alignment(vitals_counts: DataFrame, labs_counts: DataFrame) -> DataFrame:
-    """Rows of each series whose (patient, hour) never occurs in the other; null = null.
+def hour_counts(vitals: DataFrame | None, labs: DataFrame | None, n_rows: int) -> DataFrame:
+    """Rows of each series (``vitals``, ``labs``) per (patient, hour) found in either; null = null.
 
-    The two per-key counts are stacked and grouped by key once more (grouping
-    treats null key parts as equal), so each key is seen once with both counts:
-    no join, and the counts were already partitioned by the key.
+    ``n_rows``, about how many rows there are, sets the number of tasks, so a task's
+    memory stays the same however large the tables are. Hours are dealt in blocks: a stay
+    mostly lies in one task, which makes later counts per patient cheap, while an id with
+    rows at very many hours is still spread over several tasks.
     """
-    zero = F.lit(0).cast("long")
-    v = vitals_counts.select(ENTITY, HOUR, F.col("n").cast("long").alias("vn"), zero.alias("ln"))
-    lab = labs_counts.select(ENTITY, HOUR, zero.alias("vn"), F.col("n").cast("long").alias("ln"))
-    per_key = v.unionByName(lab).groupBy(ENTITY, HOUR).agg(F.sum("vn").alias("vn"), F.sum("ln").alias("ln"))
-    vitals_only = F.sum(F.when(F.col("ln") == 0, F.col("vn")))
-    labs_only = F.sum(F.when(F.col("vn") == 0, F.col("ln")))
-    return per_key.agg(
-        F.coalesce(vitals_only, F.lit(0)).cast("long").alias("vitals_only"),
-        F.coalesce(labs_only, F.lit(0)).cast("long").alias("labs_only"),
+
+    def placed(series: DataFrame, name: str) -> DataFrame:
+        hour = F.col(HOUR) if HOUR in series.columns else F.lit(None).cast("int")
+        flags = [F.lit(int(name == n)).cast("long").alias(n) for n in ("vitals", "labs")]
+        return series.select(ENTITY, hour.alias(HOUR), *flags)
+
+    parts = [placed(s, name) for name, s in (("vitals", vitals), ("labs", labs)) if s is not None]
+    block = F.floor(F.col(HOUR) / HOURS_TOGETHER).alias("_block")
+    dealt = reduce(DataFrame.unionByName, parts).select("*", block).repartition(n_rows // ROWS_PER_TASK + 1, ENTITY, "_block")
+    return dealt.groupBy(ENTITY, "_block", HOUR).agg(F.sum("vitals").alias("vitals"), F.sum("labs").alias("labs")).drop("_block")
+
+
+def key_alignment(counts: DataFrame) -> DataFrame:
+    """Rows of each series whose (patient, hour) never occurs in the other, from :func:`hour_counts`."""
+    return counts.agg(
+        F.coalesce(F.sum(_unmatched("vitals", "labs")), F.lit(0)).cast("long").alias("vitals_only"),
+        F.coalesce(F.sum(_unmatched("labs", "vitals")), F.lit(0)).cast("long").alias("labs_only"),
     ).withColumn("n_violations", F.col("vitals_only") + F.col("labs_only"))
 
 
+def _unmatched(name: str, other: str) -> Column:
+    return F.when(F.col(other) == 0, F.col(name))
+
+
 def entity_coverage(series_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Ids only in the series and ids only in the parent (a symmetric difference)."""
     s = series_ids.select(F.col(ENTITY).alias("s"))
@@ -166,38 +185,44 @@ def entity_coverage(series_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:
     ).withColumn("n_violations", F.col("series_only") + F.col("patients_only"))
 
 
-
 def series_facts(counts: DataFrame, summary: DataFrame | None) -> DataFrame:
-    """All key rules of one series as one row, from its per-key counts and the
-    patient summary: surplus rows, ids only in the series (the foreign-key
-    violations), ids only in the patients, and patients whose row count, first
-    hour or last hour disagree with the stay length.
-
-    One profile per patient id and one full outer join with the patient summary
-    feed a single aggregate, so the series' key rules cost two shuffles of
-    reduced data, not one plan each.
+    """All key rules of both series as one row, from :func:`hour_counts` and the patient summary.
+
+    ``unaligned`` counts the rows that the other series has no match for. For each series
+    (``vitals_...``, ``labs_...``) there are the surplus rows and, given a summary, the ids
+    only in the series (the foreign-key violations), the ids only in the patients, and the
+    patients whose row count, first hour or last hour disagree with the stay length.
+
+    One profile per patient id and one full outer join with the patient summary feed a
+    single aggregate, so both series' key rules cost one shuffle of keys and one of patients.
     """
-    prof = counts.groupBy(ENTITY).agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.min(HOUR).alias("first_hour"),
-        F.max(HOUR).alias("last_hour"),
-        F.sum(F.col("n") - 1).cast("long").alias("surplus"),
-    )
+    names = ("vitals", "labs")
+    unaligned = F.coalesce(_unmatched("vitals", "labs"), _unmatched("labs", "vitals"), F.lit(0))
+    profile = [F.sum(unaligned).alias("unaligned")]
+    for s in names:
+        hour = F.when(F.col(s) > 0, F.col(HOUR))
+        profile += [
+            F.sum(s).alias(f"{s}_rows"),
+            F.min(hour).alias(f"{s}_first"),
+            F.max(hour).alias(f"{s}_last"),
+            F.sum(F.greatest(F.col(s) - 1, F.lit(0))).alias(f"{s}_surplus"),
+        ]
+    found = counts.groupBy(ENTITY).agg(*profile)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("unaligned", *(f"{s}_surplus" for s in names))]
     if summary is None:
-        return prof.agg(F.coalesce(F.sum("surplus"), F.lit(0)).cast("long").alias("surplus"))
-    parents = summary.where(F.col(ENTITY).isNotNull()).select(
-        ENTITY, "los_hours", F.lit(True).alias("_parent")
-    )
-    j = prof.join(parents, ENTITY, "full_outer")
-    in_series = F.col("n_rows").isNotNull()
+        return found.agg(*totals)
+    parents = summary.where(F.col(ENTITY).isNotNull()).select(ENTITY, "los_hours", F.lit(True).alias("_parent"))
     in_parent = F.col("_parent").isNotNull()
-    both = in_series & in_parent
     last = F.col("los_hours").cast("long") - 1
-    return j.agg(
-        F.coalesce(F.sum("surplus"), F.lit(0)).cast("long").alias("surplus"),
-        F.count_if(in_series & F.col(ENTITY).isNotNull() & ~in_parent).cast("long").alias("series_only"),
-        F.count_if(in_parent & ~in_series).cast("long").alias("patients_only"),
-        F.count_if(both & ~F.col("n_rows").eqNullSafe(F.col("los_hours"))).cast("long").alias("length"),
-        F.count_if(both & ~F.col("first_hour").eqNullSafe(F.lit(0))).cast("long").alias("first_hour"),
-        F.count_if(both & ~F.col("last_hour").cast("long").eqNullSafe(last)).cast("long").alias("last_hour"),
-    )
+    for s in names:
+        in_series = F.coalesce(F.col(f"{s}_rows") > 0, F.lit(False))
+        both = in_series & in_parent
+        rules = {
+            "series_only": in_series & F.col(ENTITY).isNotNull() & ~in_parent,
+            "patients_only": in_parent & ~in_series,
+            "length": both & ~F.col(f"{s}_rows").eqNullSafe(F.col("los_hours")),
+            "first_hour": both & ~F.col(f"{s}_first").eqNullSafe(F.lit(0)),
+            "last_hour": both & ~F.col(f"{s}_last").cast("long").eqNullSafe(last),
+        }
+        totals += [F.count_if(broken).cast("long").alias(f"{s}_{rule}") for rule, broken in rules.items()]
+    return found.join(parents, ENTITY, "full_outer").agg(*totals)

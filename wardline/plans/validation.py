@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators import checks
@@ -33,10 +33,17 @@ class Tables:
     patients: DataFrame | None
     vitals: DataFrame | None
     labs: DataFrame | None
+    #: What merged tables were made from.
+    unmerged: Tables | None = None
 
     def get(self, name: str) -> DataFrame | None:
         return getattr(self, name)
 
+    def series_rows(self) -> int:
+        """Rows of both series before any merge, which Parquet files tell without being read."""
+        given = self.unmerged or self
+        return sum(df.count() for df in (given.vitals, given.labs) if df is not None)
+
 
 def raw_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(
@@ -57,6 +64,7 @@ def curated_tables(spark: SparkSession, folder: str) -> Tables:
         merged("patients", current_patients, {ENTITY, "updated_at"}),
         merged("vitals", merged_vitals, {*KEY, "charted_at"}),
         merged("labs", merged_labs, {*KEY, "charted_at"}),
+        raw_tables(spark, folder),
     )
 
 
@@ -78,67 +86,46 @@ def missing_columns(df: DataFrame, required: tuple[str, ...]) -> list[str]:
     return sorted(set(required) - set(df.columns))
 
 
-class _Shared:
-    """Per-series reductions shared by several key rules within one plan."""
-
-    def __init__(self, tables: Tables):
-        self.tables = tables
-        self._counts: dict[str, DataFrame] = {}
-        self._summary = None
-
-    def counts(self, name: str) -> DataFrame:
-        if name not in self._counts:
-            self._counts[name] = checks.key_counts(self.tables.get(name))
-        return self._counts[name]
-
-    def patients(self) -> DataFrame:
-        if self._summary is None:
-            self._summary = checks.patient_summary(self.tables.patients)
-        return self._summary
-
-
 def _as_counts(df: DataFrame, rule_id: str, column: str = "n_violations") -> DataFrame:
     return df.select(F.lit(rule_id).alias("rule_id"), F.col(column).cast("long").alias("n_violations"))
 
 
-# Which column of the series facts each key rule reads, per series.
+# Which column of the series facts each key rule reads. Coverage has two.
 _SERIES_RULES = {
-    "vitals": {"R21": "surplus", "R22": "series_only", "R47": "coverage", "R49": "length",
-               "R51": "first_hour", "R52": "last_hour"},
-    "labs": {"R37": "surplus", "R38": "series_only", "R48": "coverage", "R50": "length",
-             "R53": "first_hour", "R54": "last_hour"},
+    "R46": ["unaligned"],
+    **{
+        rule: [f"{series}_{fact}" for fact in facts]
+        for series, rules in (("vitals", "R21 R22 R47 R49 R51 R52"), ("labs", "R37 R38 R48 R50 R53 R54"))
+        for rule, facts in zip(
+            rules.split(),
+            (["surplus"], ["series_only"], ["series_only", "patients_only"], ["length"], ["first_hour"], ["last_hour"]),
+        )
+    },
 }
 
 
 def rule_counts(tables: Tables, rule_ids: list[str] | None = None) -> DataFrame:
     """(rule_id, n_violations) for every evaluable rule, as one lazy plan.
 
-    Row rules: one aggregate per table. Key rules: one per-key count per series,
-    one summary of the patients, one fact row per series, and the alignment
-    count over both series' key counts; each table is scanned at most twice.
+    Row rules: one aggregate per table. Key rules: one count of both series by patient
+    and hour, one summary of the patients, and one fact row; each table is scanned at
+    most twice.
     """
     wanted = {r.rule_id for r in RULES if (rule_ids is None or r.rule_id in rule_ids) and _evaluable(r, tables)}
-    shared = _Shared(tables)
     parts: list[DataFrame] = []
     for table in ("patients", "vitals", "labs"):
         rules = [r for r in row_rules(table) if r.rule_id in wanted]
         if rules:
             parts.append(checks.row_rule_counts(tables.get(table), rules))
     if "R05" in wanted:
-        parts.append(_as_counts(checks.surplus_from_counts(shared.patients()), "R05"))
-    for table, mapping in _SERIES_RULES.items():
-        ids = [i for i in mapping if i in wanted]
-        if not ids:
-            continue
-        summary = shared.patients() if tables.patients is not None and ENTITY in tables.patients.columns else None
-        facts = checks.series_facts(shared.counts(table), summary)
-        if summary is not None:
-            facts = facts.withColumn("coverage", F.col("series_only") + F.col("patients_only"))
-        row = facts.select(*[F.col(mapping[i]).cast("long").alias(i) for i in ids])
+        parts.append(_as_counts(checks.surplus_from_counts(checks.patient_summary(tables.patients)), "R05"))
+    ids = [i for i in _SERIES_RULES if i in wanted]
+    if ids:
+        needed = {t for i in ids for t in tables_needed(RULES_BY_ID[i])}
+        counts = checks.hour_counts(*(tables.get(t) if t in needed else None for t in ("vitals", "labs")), tables.series_rows())
+        facts = checks.series_facts(counts, checks.patient_summary(tables.patients) if "patients" in needed else None)
+        row = facts.select(*[reduce(Column.__add__, map(F.col, _SERIES_RULES[i])).alias(i) for i in ids])
         parts.append(row.unpivot([], ids, "rule_id", "n_violations"))
-    if "R46" in wanted:
-        aligned = checks.key_alignment(shared.counts("vitals"), shared.counts("labs"))
-        parts.append(_as_counts(aligned, "R46"))
     if not parts:
         spark = next(t for t in (tables.patients, tables.vitals, tables.labs) if t is not None).sparkSession
         return spark.createDataFrame([], _COUNT_SCHEMA)
@@ -316,7 +303,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_key_alignment(spark: SparkSession, folder: str) -> DataFrame:
     tables = raw_tables(spark, folder)
-    aligned = checks.key_alignment(checks.key_counts(tables.vitals), checks.key_counts(tables.labs))
+    aligned = checks.key_alignment(checks.hour_counts(tables.vitals, tables.labs, tables.series_rows()))
     return aligned.select(
         F.lit("R46").alias("rule_id"),
         F.lit("vitals,labs").alias("table_name"),
