@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from frames import lab, labs_df, patient, patients_df, stay, vital, vitals_df
 from wardline.operators import checks
-from wardline.plans.validation import Tables, curated_tables, rule_counts, validation_report, verdict
+from wardline.plans.validation import Tables, curated_tables, rule_counts, validation_report, validation_verdict, verdict
 
 
 def counts(tables, ids=None):
@@ -158,6 +158,19 @@ def test_counts_by_hour_are_dealt_to_more_tasks_as_rows_grow(spark):
         assert checks.key_alignment(found).first().asDict() == {"vitals_only": 1, "labs_only": 2, "n_violations": 3}
 
 
+def test_both_verdicts_come_from_one_run_of_the_rules(spark, scratch):
+    p, v, lab_rows = clean(spark)
+    v[3] |= {"oxygen_device": "none", "oxygen_flow": 2.0}
+    for name, df in (("patients", patients_df(spark, p)), ("vitals", vitals_df(spark, v)), ("labs", labs_df(spark, lab_rows))):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    found = validation_verdict(spark, scratch)
+    scans = found._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    normal, strict = (verdict(validation_report(spark, tables_of(spark, p, v, lab_rows), m), m).first() for m in (False, True))
+    assert sorted(found.collect()) == sorted([normal, strict])
+    # Each table is read once for its row rules and once for keys, patients also for their repeats.
+    assert scans <= 7
+
+
 def test_merged_series_that_cover_the_same_hours_are_aligned(spark, scratch):
     stays = [stay(spark, pid, 12) for pid in range(1, 41)]
     for name, make, i in (("patients", patients_df, 0), ("vitals", vitals_df, 1), ("labs", labs_df, 2)):

@@ -166,15 +166,20 @@ def validation_report(spark: SparkSession, tables: Tables, strict: bool = False)
 
 def verdict(report: DataFrame, strict: bool) -> DataFrame:
     """One row: passed, lowest failing rule, failure and warning counts, exit code."""
+    return verdicts(report.withColumn("strict", F.lit(strict)))
+
+
+def verdicts(reports: DataFrame) -> DataFrame:
+    """The verdict of each mode (``strict``) that ``reports`` has the rules of."""
     failed = F.col("status") == "fail"
-    agg = report.agg(
+    agg = reports.groupBy("strict").agg(
         F.count_if(failed).cast("int").alias("n_failed"),
         F.count_if(F.col("status") == "warn").cast("int").alias("n_warned"),
         F.min(F.when(failed, F.col("rule_id"))).alias("first_failed_rule"),
     )
     passed = F.col("n_failed") == 0
     return agg.select(
-        F.lit(strict).alias("strict"),
+        "strict",
         passed.alias("passed"),
         "first_failed_rule",
         "n_failed",
@@ -225,10 +230,11 @@ def validate_curated_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
-    tables = raw_tables(spark, folder)
-    normal = verdict(validation_report(spark, tables, False), False)
-    strict = verdict(validation_report(spark, tables, True), True)
-    return normal.unionByName(strict)
+    """The verdicts of both modes from one run of the rules: strict mode only turns warnings into failures."""
+    report = validation_report(spark, raw_tables(spark, folder), False)
+    strictly = F.when(F.col("status") == "warn", F.lit("fail")).otherwise(F.col("status"))
+    modes = F.array(*(F.struct(F.lit(m).alias("strict"), s.alias("status")) for m, s in ((False, F.col("status")), (True, strictly))))
+    return verdicts(report.select("rule_id", F.inline(modes)))
 
 
 def _subset(spark: SparkSession, folder: str, ids: list[str], with_severity: bool = False) -> DataFrame:
