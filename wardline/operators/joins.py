@@ -84,8 +84,10 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, share: floa
     cold = left.where(~is_hot | F.col(key).isNull()) if hot else left
     if total > ROWS_PER_TASK:
         n_tasks = max(total // ROWS_PER_TASK + 1, left.sparkSession.sparkContext.defaultParallelism)
-        cold = cold.repartition(n_tasks, key)
-    cold_part = cold.join(right, key, "left")
+        # Both sides are dealt alike, or the rows would follow the partitions that the other side has already.
+        cold_part = cold.repartition(n_tasks, key).join(right.repartition(n_tasks, key), key, "left")
+    else:
+        cold_part = cold.join(right, key, "left")
     if not hot:
         return cold_part
     hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, "left")
